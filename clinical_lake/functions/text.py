@@ -22,12 +22,9 @@ from pyspark.sql import types as T
 
 from clinical_lake.settings import MOJIBAKE_MARKERS, NULL_TOKENS
 
-# Unicode white space as Python's str.isspace() sees it: Java's Unicode \s plus the
-# four information-separator controls U+001C..U+001F.
-WHITESPACE_CLASS = r"[\s\x{1c}-\x{1f}]"
-_EDGE_WHITESPACE = rf"(?U)^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-_INNER_WHITESPACE = rf"(?U){WHITESPACE_CLASS}+"
-_NON_ASCII = r"[^\x{00}-\x{7f}]"
+# Unicode white space exactly as Python's str.isspace() defines it (29 characters),
+# derived from the running Python rather than listed by hand.
+WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 _LATIN1_ONLY = r"^[\x{00}-\x{ff}]*$"
 
 
@@ -36,17 +33,25 @@ def _nfkc_batch(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
 
 
+def is_non_ascii(c: Column) -> Column:
+    """True when a string holds a non-ASCII character (its UTF-8 form is longer)."""
+    return F.octet_length(c) != F.length(c)
+
+
 def nfkc(c: Column) -> Column:
     """NFKC-normalize a string column; ASCII cells skip the Python round trip."""
-    return F.coalesce(_nfkc_batch(F.when(c.rlike(_NON_ASCII), c)), c)
+    return F.coalesce(_nfkc_batch(F.when(is_non_ascii(c), c)), c)
 
 
 def strip_whitespace(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    """Remove Unicode white space at both ends."""
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def collapse_whitespace(c: Column) -> Column:
-    return F.regexp_replace(c, _INNER_WHITESPACE, " ")
+    """Turn every run of Unicode white space into one space."""
+    spaced = F.translate(c, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
 
 
 def has_mojibake_marker(c: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job of the lake assumes: UTC wall-clock dates, ANSI SQL, adaptive plans.
@@ -18,6 +20,7 @@ SESSION_DEFAULTS = {
 
 LAKE_ROOT_CONF = "spark.clinical_lake.lakeRoot"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SCRATCH_CONF = "spark.clinical_lake.localScratch"
 
 
 def build_session(master: str | None = None, app_name: str = "clinical_lake", **conf: str) -> SparkSession:
@@ -33,19 +36,26 @@ def build_session(master: str | None = None, app_name: str = "clinical_lake", **
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from `spark.checkpoint.dir`; jobs that must cut lineage or stage tables write
-    below it, never to a machine-local folder.
+    Read from `spark.checkpoint.dir` (or the context's checkpoint folder). Only a
+    local-mode session without one gets its own scratch folder, since there every
+    executor runs on this machine; on a cluster the setting is required.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(SCRATCH_CONF, None)
     if not value:
+        value = spark.sparkContext.getCheckpointDir()
+    if value:
+        return value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
-    return value.rstrip("/")
+    scratch = tempfile.mkdtemp(prefix="clinical-lake-")
+    spark.conf.set(SCRATCH_CONF, scratch)
+    return scratch
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Root of the lake zones: `spark.clinical_lake.lakeRoot`, else `<checkpoint dir>/lake`."""
+    """Root of the lake zones: `spark.clinical_lake.lakeRoot`, else `<shared dir>/lake`."""
     value = spark.conf.get(LAKE_ROOT_CONF, None)
     if value:
         return value.rstrip("/")

@@ -155,12 +155,28 @@ def read_table(
     if not with_ordinal:
         return df
     if fmt == "parquet":
-        return df.select("*", F.col("_metadata.file_path").alias(ORDINAL_FILE), F.col("_metadata.row_index").alias(ORDINAL_ROW))
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias(ORDINAL_FILE),
-        (F.col("_metadata.file_block_start") * F.lit(1 << 20) + F.monotonically_increasing_id()).alias(ORDINAL_ROW),
-    )
+        df = df.select("*", F.col("_metadata.file_path").alias(ORDINAL_FILE), F.col("_metadata.row_index").alias(ORDINAL_ROW))
+    else:
+        df = df.select(
+            "*",
+            F.col("_metadata.file_path").alias(ORDINAL_FILE),
+            (F.col("_metadata.file_block_start") * F.lit(1 << 20) + F.monotonically_increasing_id()).alias(ORDINAL_ROW),
+        )
+    return spread_small_scan(df)
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Cleaning is CPU-bound per row; a feed that arrives as a few unsplittable files
+    would otherwise be cleaned by a few tasks. The rows are hash-partitioned on their
+    ordinal, which is deterministic, so a retried task sees the same rows. Large
+    inputs already have many splits and are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.col(ORDINAL_FILE), F.col(ORDINAL_ROW))
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -182,3 +198,65 @@ def ensure_ordinal(df: DataFrame) -> DataFrame:
 
 def drop_ordinal(df: DataFrame) -> DataFrame:
     return df.drop(*ORDINAL_COLUMNS)
+
+
+def file_schema(spark: SparkSession, location: TableLocation) -> T.StructType:
+    """The schema a table's files carry (read from file metadata, no rows scanned)."""
+    return read_table(spark, location).schema
+
+
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_NUMERIC_COLUMNS = ("position", "read_depth", "allele_frequency")
+
+
+def required_columns(dataset: str) -> list[str]:
+    """Columns a feed's cleaner needs: top-level names, plus 'struct.field' for nested ones."""
+    names = []
+    for f in RAW_SCHEMAS[dataset].fields:
+        names.append(f.name)
+        if isinstance(f.dataType, T.StructType):
+            names.extend(f"{f.name}.{sub.name}" for sub in f.dataType.fields)
+    return names
+
+
+def _lookup_field(schema: T.StructType, dotted: str) -> T.DataType | None:
+    current: T.DataType = schema
+    for part in dotted.split("."):
+        if not isinstance(current, T.StructType) or part not in current.fieldNames():
+            return None
+        current = current[part].dataType
+    return current
+
+
+def check_required_columns(dataset: str, schema: T.StructType) -> list[tuple[str, bool]]:
+    """(column, present with a compatible type) for every required column of a feed."""
+    out = []
+    for name in required_columns(dataset):
+        found = _lookup_field(schema, name)
+        expected = _lookup_field(RAW_SCHEMAS[dataset], name)
+        if found is None:
+            ok = False
+        elif name.split(".")[-1] in _NUMERIC_COLUMNS:
+            ok = isinstance(found, _NUMERIC)
+        elif isinstance(expected, T.StructType):
+            ok = isinstance(found, T.StructType) and all(
+                sub in found.fieldNames() for sub in expected.fieldNames()
+            )
+        else:
+            ok = isinstance(found, T.StringType)
+        out.append((name, ok))
+    return out
+
+
+class MissingColumnsError(ValueError):
+    """A raw feed lacks columns its cleaner requires."""
+
+
+def validated_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """`read_feed`, after checking the files carry every required column; raises otherwise."""
+    location = table_location(source_dir, name, fmt)
+    if fmt == "parquet":
+        missing = [c for c, ok in check_required_columns(name, file_schema(spark, location)) if not ok]
+        if missing:
+            raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
+    return read_feed(spark, source_dir, name, fmt)
