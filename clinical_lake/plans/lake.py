@@ -135,7 +135,7 @@ def read_labs_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _audit_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+def audit_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(
         [
             (
@@ -194,7 +194,7 @@ def write_cleaned(
         "processing_timestamp": ts,
         "metadata": {k: str(v) for k, v in cleaned.metadata.items()},
     }
-    _audit_frame(spark, [audit]).write.mode("overwrite").parquet(f"{zones.audit}/{cleaned.dataset}")
+    audit_frame(spark, [audit]).write.mode("overwrite").parquet(f"{zones.audit}/{cleaned.dataset}")
     return audit
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clinical_lake.plans import charts, coding, master, profiling, risk, stats
 from clinical_lake.plans import cleaning as C
 from clinical_lake.plans import lake as L
+from clinical_lake.plans import refresh as R
 from clinical_lake.plans.tables import ClinicalTables
 from clinical_lake.session import lake_root
 from clinical_lake.settings import DEFAULT_AS_OF
@@ -386,3 +387,31 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.json(f"{zones.consumption}/quality_report", schema=L.QUALITY_REPORT_SCHEMA).select(
         "dataset", "rows_in", "rows_out", "duplicates", "nulls", "encoding"
     )
+
+
+# Lake-wide jobs
+
+
+def land_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the seven raw feeds into the raw zone, skipping feeds already landed."""
+    return R.land_raw(spark, source_dir, _zones(spark))
+
+
+def zone_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue the raw zone (landing what is missing first) and write its manifest."""
+    zones = _zones(spark)
+    R.land_raw(spark, source_dir, zones)
+    return R.write_manifest(spark, zones.raw, L.utc_now())
+
+
+def publish_analytics(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the refined tables, then publish the analytics bundle from them."""
+    zones = _zones(spark)
+    now = L.utc_now()
+    R.refresh_refined(spark, source_dir, zones, now)
+    return R.publish(spark, zones, source_dir, now, as_of)
+
+
+def lake_refresh(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Full refresh of the lake; one row per refined table with its row count."""
+    return R.lake_refresh(spark, source_dir, _zones(spark), as_of)

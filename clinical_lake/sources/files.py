@@ -109,15 +109,22 @@ def zone_manifest(
     table, not per file) reaches the driver.
     """
     root = zone_root.rstrip("/")
+    listing = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        .select(F.element_at(F.split(relative_path(F.col("path"), root), "/"), 1).alias("table"))
+    )
+    tables = sorted(r.table for r in listing.distinct().collect() if r.table and r.table != manifest_name)
+    if not tables:
+        return spark.createDataFrame(
+            [], "file_name string, row_count bigint, schema string, sha256_checksum string, processing_timestamp timestamp"
+        )
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
-        .load(root)
+        .load([f"{root}/{t}" for t in tables])
         .select(relative_path(F.col("path"), root).alias("file_name"), F.sha2("content", 256).alias("sha256_checksum"))
-        .where(~F.col("file_name").startswith(manifest_name))
         .withColumn("table", F.element_at(F.split("file_name", "/"), 1))
     )
-    tables = sorted(r.table for r in files.select("table").distinct().collect())
     counts = []
     schemas = []
     for table in tables:
