@@ -9,6 +9,7 @@ return what they wrote, read back from the lake.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,16 @@ from pyspark.sql import functions as F
 from clinical_lake.plans import charts, coding, master, profiling, risk, stats
 from clinical_lake.plans import cleaning as C
 from clinical_lake.plans import lake as L
+from clinical_lake.plans import identity as ID
+from clinical_lake.plans import incremental as INC
+from clinical_lake.plans import models as MD
 from clinical_lake.plans import refresh as R
 from clinical_lake.plans.tables import ClinicalTables
 from clinical_lake.session import lake_root
 from clinical_lake.settings import DEFAULT_AS_OF
 from clinical_lake.sources import feeds as S
 from clinical_lake.sources import files as FS
+from clinical_lake.streaming import labs as ST
 
 
 def _zones(spark: SparkSession) -> L.LakeZones:
@@ -415,3 +420,72 @@ def publish_analytics(spark: SparkSession, source_dir: str, as_of: dt.datetime =
 def lake_refresh(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Full refresh of the lake; one row per refined table with its row count."""
     return R.lake_refresh(spark, source_dir, _zones(spark), as_of)
+
+
+# Streams and incremental maintenance
+
+
+def _run_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a stateful job (its tables, staging, checkpoints)."""
+    return f"{lake_root(spark)}/runs/{name}/{uuid.uuid4().hex}"
+
+
+def _lab_feed(source_dir: str) -> ST.FeedFiles:
+    return ST.FeedFiles(source_dir, "site_gamma_lab_results.parquet")
+
+
+def stream_lab_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the lab feed into the keyed lab table with cross-batch survivorship."""
+    paths = ST.StreamPaths(_run_root(spark, "stream_lab_ingest"))
+    return ST.stream_lab_ingest(spark, _lab_feed(source_dir), paths)
+
+
+def stream_critical_lab_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raise one alert per lab result whose first version breaks its critical bounds."""
+    paths = ST.StreamPaths(_run_root(spark, "stream_critical_lab_alerts"))
+    t = ClinicalTables(spark, source_dir)
+    return ST.stream_critical_lab_alerts(
+        spark, _lab_feed(source_dir), t.lab_ranges, paths
+    )
+
+
+def stream_patient_lab_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep per-patient lab roll-ups current while the lab feed streams in."""
+    paths = ST.StreamPaths(_run_root(spark, "stream_patient_lab_rollup"))
+    return ST.stream_patient_lab_rollup(spark, _lab_feed(source_dir), paths)
+
+
+def upsert_patients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge cleaned site Alpha, then site Beta, then Alpha again into the patients table."""
+    t = ClinicalTables(spark, source_dir)
+    return INC.upsert_patients(spark, [t.alpha.table, t.beta.table, t.alpha.table], _run_root(spark, "upsert_patients"))
+
+
+def incremental_master_refresh(spark: SparkSession, source_dir: str, batches: int = 2) -> DataFrame:
+    """Feed every clinical feed in consecutive slices and refresh only touched master rows."""
+    t = ClinicalTables(spark, source_dir)
+    job = INC.IncrementalMaster(spark, _run_root(spark, "incremental_master_refresh"))
+    feeds = list(INC.PATIENT_FEEDS) + list(INC.CLINICAL_FEEDS)
+    slices = {name: INC.split_in_file_order(t.raw(name), batches) for name in feeds}
+    for batch_id in range(batches):
+        job.apply({name: slices[name][batch_id] for name in feeds}, batch_id)
+    return job.master().select(
+        "patient_id", "lab_result_count", "diagnosis_count", "medication_count",
+        "reliable_variant_count", "has_patient_demographics",
+    )
+
+
+# Linkage and models
+
+
+def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ID.identity_clusters(ClinicalTables(spark, source_dir).patients)
+
+
+def lab_value_outlier_model(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = ClinicalTables(spark, source_dir)
+    return MD.lab_value_outliers(t.labs, t.patients, t.lab_ranges, as_of)
+
+
+def patient_lab_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MD.patient_lab_clusters(stats.lab_pivot(ClinicalTables(spark, source_dir).labs))
