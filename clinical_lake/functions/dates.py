@@ -28,10 +28,18 @@ DASH_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 ISO_SHAPE = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}(T.*)?$"
 MONTH_NAME_SHAPE = r"^([A-Za-z]{3,9}\.? [0-9]{1,2}, [0-9]{4}|[0-9]{1,2} [A-Za-z]{3,9}\.? [0-9]{4})$"
 
-# Formats tried, in order, for text with a month name.
-MONTH_NAME_FORMATS = ("MMM d, yyyy", "d MMM yyyy", "MMMM d, yyyy", "d MMMM yyyy")
-# Formats tried, in order, for ISO text after '/' separators become '-'.
-ISO_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mm", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+# Finer shapes, so that each value is tried with the one format its shape implies
+# (a failed attempt costs a parse exception per cell).
+ISO_DATE_ONLY = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}$"
+ISO_SECONDS = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ISO_MINUTES = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}T[0-9]{2}:[0-9]{2}$"
+MONTH_FIRST_SHORT = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"
+DAY_FIRST_SHORT = r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$"
+
+# Formats tried, in order, for text with a month name of another length.
+MONTH_NAME_FORMATS = ("MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy")
+# Formats tried, in order, for other ISO text after '/' separators become '-'.
+ISO_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd")
 
 
 @dataclass(frozen=True)
@@ -74,7 +82,12 @@ def parse_date(c: Column, rules: DateRules = MONTH_FIRST) -> Column:
     return (
         F.when(c.rlike(SLASH_SHAPE), _try(c, slash_fmt))
         .when(c.rlike(DASH_SHAPE), _try(c, dash_fmt))
+        .when(c.rlike(ISO_DATE_ONLY), _try(iso_text, "yyyy-MM-dd"))
+        .when(c.rlike(ISO_SECONDS), _try(iso_text, "yyyy-MM-dd'T'HH:mm:ss"))
+        .when(c.rlike(ISO_MINUTES), _try(iso_text, "yyyy-MM-dd'T'HH:mm"))
         .when(c.rlike(ISO_SHAPE), _first(iso_text, ISO_FORMATS))
+        .when(c.rlike(MONTH_FIRST_SHORT), _try(c, "MMM d, yyyy"))
+        .when(c.rlike(DAY_FIRST_SHORT), _try(c, "d MMM yyyy"))
         .when(c.rlike(MONTH_NAME_SHAPE), _first(c, MONTH_NAME_FORMATS))
     )
 

@@ -15,8 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +30,8 @@ from clinical_lake.plans.profiling import rejected_variant_calls
 from clinical_lake.operators.survivorship import ROWS_COLUMN
 from clinical_lake.settings import RELIABLE_CALL_RULE
 
+T_ = TypeVar("T_")
+
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType()),
@@ -81,16 +87,34 @@ class LakeZones:
         return f"{self.root}/quarantine"
 
 
+def run_concurrently(tasks: dict[str, Callable[[], T_]]) -> dict[str, T_]:
+    """Run independent Spark actions from driver threads so their jobs share the cluster.
+
+    Each task submits its own jobs; Spark schedules them side by side, which fills cores
+    that one small job at a time would leave idle. Errors are raised after all finish.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 8)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 
 
-def write_sorted(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Overwrite `path` with `df` globally sorted by `keys` (NULLs last).
+def write_sorted(df: DataFrame, path: str, keys: list[str]) -> int:
+    """Overwrite `path` with `df` globally sorted by `keys` (NULLs last); returns the row count.
 
-    The sort range-partitions the rows, so every file holds one key range.
+    The sort range-partitions the rows, so every file holds one key range. The count is
+    observed during the write, in its final stage, so it costs no extra pass.
     """
-    df.orderBy(*[F.asc_nulls_last(k) for k in keys]).write.mode("overwrite").parquet(path)
+    obs = Observation(f"rows_{abs(hash(path))}")
+    df.orderBy(*[F.asc_nulls_last(k) for k in keys]).observe(obs, F.count(F.lit(1)).alias("n")).write.mode(
+        "overwrite"
+    ).parquet(path)
+    return int(obs.get["n"])
 
 
 def with_collection_year(labs: DataFrame) -> DataFrame:
@@ -176,13 +200,21 @@ def write_cleaned(
             .partitionBy("collection_year")
             .parquet(path)
         )
-    else:
-        staged = survivors.orderBy(F.asc_nulls_last(cleaned.key)).observe(obs, *metrics)
-        staged.where(reliable).select(*cleaned.columns).write.mode("overwrite").parquet(path)
-        if RELIABLE in survivors.columns:
-            rejected_variant_calls(survivors).write.mode("overwrite").parquet(
+    elif RELIABLE in survivors.columns:
+        # Survivors feed two writes (reliable calls and the quarantine of rejected
+        # ones); keep them for the second instead of cleaning the feed twice.
+        survivors = survivors.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            staged = survivors.orderBy(F.asc_nulls_last(cleaned.key)).observe(obs, *metrics)
+            staged.where(reliable).select(*cleaned.columns).write.mode("overwrite").parquet(path)
+            rejected_variant_calls(survivors).orderBy(F.asc_nulls_last(cleaned.key)).write.mode("overwrite").parquet(
                 f"{zones.quarantine}/{REFINED_NAMES[cleaned.dataset]}"
             )
+        finally:
+            survivors.unpersist()
+    else:
+        staged = survivors.orderBy(F.asc_nulls_last(cleaned.key)).observe(obs, *metrics)
+        staged.select(*cleaned.columns).write.mode("overwrite").parquet(path)
     m = obs.get
     audit = {
         "dataset": cleaned.dataset,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clinical_lake.plans import charts, coding, master, risk, stats
@@ -50,7 +50,10 @@ def refresh_refined(
 ) -> list[dict]:
     """Write the seven refined tables, unified patients and the master; return the feed audits."""
     t = ClinicalTables(spark, source_dir)
-    audits = [L.write_cleaned(spark, c, zones, processing_timestamp) for c in t.cleaned.values()]
+    written = L.run_concurrently(
+        {name: (lambda c=c: L.write_cleaned(spark, c, zones, processing_timestamp)) for name, c in t.cleaned.items()}
+    )
+    audits = [written[name] for name in t.cleaned]
     alpha = L.read_refined(spark, zones, "site_alpha_patients")
     beta = L.read_refined(spark, zones, "site_beta_patients")
     L.write_sorted(C.unify_patients(alpha, beta), f"{zones.refined}/patients", ["patient_id"])
@@ -111,19 +114,19 @@ def publish(
     spark: SparkSession, zones: L.LakeZones, source_dir: str, generated_at: dt.datetime, as_of: dt.datetime
 ) -> DataFrame:
     """Write every analytics table with its generation time; return (table, rows, time)."""
-    index = []
-    for name, df in analytics_tables(spark, zones, source_dir, as_of).items():
-        path = f"{zones.consumption}/analytics/{name}"
-        df.withColumn("generated_at", F.lit(generated_at).cast("timestamp")).write.mode("overwrite").parquet(path)
-        index.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count", F.lit(generated_at).cast("timestamp").alias("generated_at")
-            )
-        )
-    out = index[0]
-    for i in index[1:]:
-        out = out.unionByName(i)
-    return out
+    def write(name: str, df: DataFrame) -> int:
+        obs = Observation(f"published_{name}")
+        df.withColumn("generated_at", F.lit(generated_at).cast("timestamp")).observe(
+            obs, F.count(F.lit(1)).alias("n")
+        ).write.mode("overwrite").parquet(f"{zones.consumption}/analytics/{name}")
+        return int(obs.get["n"])
+
+    tables = analytics_tables(spark, zones, source_dir, as_of)
+    counts = L.run_concurrently({name: (lambda n=name, d=frame: write(n, d)) for name, frame in tables.items()})
+    return spark.createDataFrame(
+        [(name, counts[name], generated_at) for name in tables],
+        "table_name string, row_count bigint, generated_at timestamp",
+    )
 
 
 def lake_refresh(
@@ -136,8 +139,12 @@ def lake_refresh(
     report = L.quality_report_frame(L.audit_frame(spark, audits))
     L.write_quality_report(report, zones, processing_timestamp)
     publish(spark, zones, source_dir, processing_timestamp, as_of)
-    write_manifest(spark, zones.raw, processing_timestamp)
-    write_manifest(spark, zones.refined, processing_timestamp)
+    L.run_concurrently(
+        {
+            "raw": lambda: write_manifest(spark, zones.raw, processing_timestamp),
+            "refined": lambda: write_manifest(spark, zones.refined, processing_timestamp),
+        }
+    )
     parts = [
         L.read_refined(spark, zones, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

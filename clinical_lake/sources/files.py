@@ -66,22 +66,27 @@ def land_tables(
     restart neither loses nor duplicates rows. Returns (dataset, row_count) per table,
     counted on the landed copy.
     """
-    counts = []
-    for name, source in sources.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def land(name: str, source: str) -> None:
         target = f"{raw_root}/{name}.parquet"
         marker = f"{raw_root}/{LANDED_MARKER_DIR}/{name}"
         if not _exists(spark, marker):
             spark.read.parquet(source).write.mode("overwrite").parquet(target)
             spark.createDataFrame([(name, target)], "dataset string, path string").write.mode("overwrite").parquet(marker)
-        counts.append(
-            spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("dataset"), "row_count"
-            )
-        )
-    out = counts[0]
+
+    # Feeds are independent: their copy jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(sources), 8))) as pool:
+        for f in [pool.submit(land, name, source) for name, source in sources.items()]:
+            f.result()
+    counts = [
+        spark.read.parquet(f"{raw_root}/{name}.parquet").select(F.lit(name).alias("dataset"))
+        for name in sources
+    ]
+    stacked = counts[0]
     for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        stacked = stacked.unionByName(c)
+    return stacked.groupBy("dataset").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def schema_text(schema: T.StructType) -> str:
