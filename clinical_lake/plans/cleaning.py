@@ -73,7 +73,7 @@ def null_tokens_for(dataset: str) -> tuple[str, ...]:
     return NULL_TOKENS + CSV_EXTRA_NULL_TOKENS if dataset in CSV_FEEDS else NULL_TOKENS
 
 
-def _prepare(raw: DataFrame, dataset: str) -> DataFrame:
+def prepare_text(raw: DataFrame, dataset: str) -> DataFrame:
     df = ensure_ordinal(raw)
     text = [c for c in string_columns(df) if c not in ORDINAL_COLUMNS]
     return clean_text_columns(df, text, null_tokens_for(dataset), fix_count_column=FIXES)
@@ -137,7 +137,7 @@ def _patients(dataset: str, flat: DataFrame, sex: Column) -> Cleaned:
 def clean_alpha_patients(raw: DataFrame) -> Cleaned:
     """Site Alpha: flat rows; sex is 'M' or 'F' only when exactly so."""
     dataset = "site_alpha_patients"
-    df = _prepare(raw, dataset)
+    df = prepare_text(raw, dataset)
     flat = df.select(
         "patient_id",
         "first_name",
@@ -178,7 +178,7 @@ def flatten_beta_patients(raw: DataFrame) -> DataFrame:
 def clean_beta_patients(raw: DataFrame) -> Cleaned:
     """Site Beta: nested rows; dashed encounter dates are day-first; sex from 'male'/'female'."""
     dataset = "site_beta_patients"
-    df = _prepare(flatten_beta_patients(raw), dataset)
+    df = prepare_text(flatten_beta_patients(raw), dataset)
     flat = df.withColumns(
         {
             "admission_date": parse_date(F.col("admission_date"), DASH_DAY_FIRST),
@@ -202,7 +202,7 @@ def clean_lab_results(raw: DataFrame) -> Cleaned:
     known = ["lab_result_id", "patient_ref", "test_name", "test_value", "test_unit",
              "collection_date", "ordering_physician", "site_name"]
     extras = _extras(raw, known)
-    df = _prepare(raw, dataset)
+    df = prepare_text(raw, dataset)
     typed = df.select(
         "lab_result_id",
         F.col("patient_ref").alias("patient_id"),
@@ -235,7 +235,7 @@ def clean_diagnoses(raw: DataFrame) -> Cleaned:
     """Diagnoses: boolean is_primary; empty notes, 'unknown' severity and status."""
     dataset = "diagnoses_icd10"
     extras = _extras(raw, DIAGNOSIS_COLUMNS)
-    df = _prepare(raw, dataset)
+    df = prepare_text(raw, dataset)
     typed = df.withColumns(
         {
             "diagnosis_date": parse_date(F.col("diagnosis_date"), MONTH_FIRST),
@@ -262,7 +262,7 @@ def clean_medications(raw: DataFrame) -> Cleaned:
     """Medication orders: lower-case route, frequency and status; 'unknown' status."""
     dataset = "medications_log"
     extras = _extras(raw, MEDICATION_COLUMNS)
-    df = _prepare(raw, dataset)
+    df = prepare_text(raw, dataset)
     typed = df.withColumns(
         {
             "start_date": parse_date(F.col("start_date"), MONTH_FIRST),
@@ -327,7 +327,7 @@ def clean_genomics_variants(raw: DataFrame, rule: dict = RELIABLE_CALL_RULE) ->
              "alt_allele", "variant_type", "allele_frequency", "read_depth",
              "clinical_significance", "sample_date"]
     extras = _extras(raw, known)
-    df = _prepare(raw, dataset)
+    df = prepare_text(raw, dataset)
     typed = df.select(
         "variant_id",
         F.col("patient_ref").alias("patient_id"),
@@ -363,7 +363,7 @@ def clean_notes_metadata(raw: DataFrame) -> Cleaned:
     """Clinical note headers: note date and boolean is_addendum; no fills."""
     dataset = "clinical_notes_metadata"
     extras = _extras(raw, NOTE_COLUMNS)
-    df = _prepare(raw, dataset)
+    df = prepare_text(raw, dataset)
     typed = df.withColumns(
         {
             "note_date": parse_date(F.col("note_date"), MONTH_FIRST),

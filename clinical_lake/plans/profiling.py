@@ -20,12 +20,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _cleaned_key(raw: DataFrame, dataset: str) -> DataFrame:
-    key = RAW_KEYS[dataset]
-    cleaned = clean_text_columns(raw.select(F.col(key).alias("__key")), ["__key"], null_tokens_for(dataset))
-    return cleaned
-
-
 def duplicate_keys(raws: dict[str, DataFrame]) -> DataFrame:
     """Keys held by two or more raw rows, with row count and distinct raw row versions.
 

@@ -47,7 +47,7 @@ def file_checksums(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -71,7 +71,7 @@ def land_tables(
     def land(name: str, source: str) -> None:
         target = f"{raw_root}/{name}.parquet"
         marker = f"{raw_root}/{LANDED_MARKER_DIR}/{name}"
-        if not _exists(spark, marker):
+        if not path_exists(spark, marker):
             spark.read.parquet(source).write.mode("overwrite").parquet(target)
             spark.createDataFrame([(name, target)], "dataset string, path string").write.mode("overwrite").parquet(marker)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinical_lake.operators.keyed_store import KeyedStore, _exists
+from clinical_lake.operators.keyed_store import KeyedStore, path_exists
 from clinical_lake.operators.survivorship import non_null_count
 from clinical_lake.plans import cleaning as C
 from clinical_lake.plans import master
@@ -175,7 +175,7 @@ def stream_critical_lab_alerts(
     store = KeyedStore(paths.first_versions, "lab_result_id", FIRST_VERSION_SCHEMA)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        prepared = C._prepare(batch, "site_gamma_lab_results")
+        prepared = C.prepare_text(batch, "site_gamma_lab_results")
         typed = prepared.select(
             "lab_result_id",
             F.col("patient_ref").alias("patient_id"),
@@ -228,7 +228,7 @@ def stream_patient_lab_rollup(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         best = _batch_survivors(batch)
         affected_stage = f"{paths.staging('affected')}/batch={batch_id}"
-        if not _exists(spark, affected_stage):
+        if not path_exists(spark, affected_stage):
             # Patients of the incoming rows and of the stored rows they may replace,
             # taken before the merge and kept per batch so a replay sees the same set.
             stored = labs.read(spark)
