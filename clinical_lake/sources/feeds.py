@@ -118,10 +118,15 @@ CSV_FEEDS = ("site_alpha_patients", "diagnoses_icd10", "clinical_notes_metadata"
 
 @dataclass(frozen=True)
 class TableLocation:
-    """Where one table lives: a directory of files, or one file, in a given format."""
+    """Where one table lives: a directory of files, or one file, in a given format.
+
+    JSON is read as JSON Lines (one record per line, splittable) unless `multiline` says
+    each file is one document, such as an array of records.
+    """
 
     path: str
     fmt: str = "parquet"
+    multiline: bool = False
 
 
 def table_location(source_dir: str, name: str, fmt: str = "parquet") -> TableLocation:
@@ -149,7 +154,7 @@ def read_table(
     elif fmt == "csv":
         df = reader.options(header=True, escape='"', multiLine=True).csv(location.path)
     elif fmt == "json":
-        df = reader.option("multiLine", True).json(location.path)
+        df = reader.option("multiLine", location.multiline).json(location.path)
     else:
         raise ValueError(f"unsupported format {location.fmt!r}")
     if not with_ordinal:
@@ -260,3 +265,41 @@ def validated_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "
         if missing:
             raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
     return read_feed(spark, source_dir, name, fmt)
+
+
+SUPPORTED_FORMATS = ("csv", "json", "parquet")
+
+
+def discover_tables(spark: SparkSession, directory: str) -> dict[str, TableLocation]:
+    """The CSV, JSON and Parquet tables directly inside `directory`, keyed by file stem.
+
+    Suffixes match in any case; other files are skipped. When two files share a stem the
+    last path in sorted order wins. Only file names are listed (through Spark's binary
+    file source, contents unread), so the listing works on any file system Spark reads.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "false")
+        .load(directory)
+        .select(F.col("path"))
+    )
+    found: dict[str, TableLocation] = {}
+    for (path,) in sorted(listing.collect()):
+        name = path.rstrip("/").split("/")[-1]
+        stem, _, suffix = name.rpartition(".")
+        if stem and suffix.lower() in SUPPORTED_FORMATS:
+            found[stem] = TableLocation(path, suffix.lower())
+    return found
+
+
+def read_keyed_json_lookup(
+    spark: SparkSession, path: str, value_schema: T.StructType, key_name: str
+) -> DataFrame:
+    """A lookup stored as one JSON object keyed by name, as one row per key.
+
+    The file is read whole, parsed to a map and exploded: `{"BRCA1": {...}}` becomes a
+    row with `key_name` = 'BRCA1' and the value's fields as columns.
+    """
+    text = spark.read.text(path, wholetext=True)
+    parsed = text.select(F.from_json("value", T.MapType(T.StringType(), value_schema)).alias("m"))
+    return parsed.select(F.explode("m").alias(key_name, "v")).select(key_name, "v.*")
