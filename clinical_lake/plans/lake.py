@@ -15,10 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,11 +24,10 @@ from pyspark.sql import types as T
 
 from clinical_lake.plans.cleaning import FIXES, NULLS, RELIABLE, Cleaned
 from clinical_lake.plans.profiling import rejected_variant_calls
+from clinical_lake.operators.materialize import run_concurrently
 from clinical_lake.operators.survivorship import ROWS_COLUMN
 from clinical_lake.settings import RELIABLE_CALL_RULE
 
-T_ = TypeVar("T_")
-
 AUDIT_SCHEMA = T.StructType(
     [
         T.StructField("dataset", T.StringType()),
@@ -87,19 +83,6 @@ class LakeZones:
         return f"{self.root}/quarantine"
 
 
-def run_concurrently(tasks: dict[str, Callable[[], T_]]) -> dict[str, T_]:
-    """Run independent Spark actions from driver threads so their jobs share the cluster.
-
-    Each task submits its own jobs; Spark schedules them side by side, which fills cores
-    that one small job at a time would leave idle. Errors are raised after all finish.
-    """
-    if len(tasks) <= 1:
-        return {name: fn() for name, fn in tasks.items()}
-    with ThreadPoolExecutor(max_workers=min(len(tasks), 8)) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 

@@ -6,7 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinical_lake.operators.materialize import materialize, run_concurrently
 from clinical_lake.plans import cleaning as C
+from clinical_lake.plans.master import patient_master
 from clinical_lake.sources.feeds import read_lookup, validated_feed
 
 
@@ -17,10 +19,19 @@ class ClinicalTables:
     bundle) that later queries compose.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", reuse: bool = False) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
+        self.reuse = reuse
+
+    def _kept(self, df: DataFrame) -> DataFrame:
+        """With `reuse`, compute a table once into the checkpoint folder and read it from there.
+
+        Queries that consume a table several ways would otherwise clean the feed once per
+        way, because each consumer prunes the plan differently and Spark cannot share it.
+        """
+        return materialize(df) if self.reuse else df
 
     def raw(self, name: str) -> DataFrame:
         return validated_feed(self.spark, self.source_dir, name, self.fmt)
@@ -28,6 +39,11 @@ class ClinicalTables:
     def lookup(self, name: str) -> DataFrame:
         return read_lookup(self.spark, self.source_dir, name, self.fmt)
 
+    def preload(self, names: tuple[str, ...] = ("patients", "labs", "diagnoses", "medications", "variants")) -> "ClinicalTables":
+        """Compute the named tables now, side by side (with `reuse`, into the checkpoint folder)."""
+        run_concurrently({name: (lambda n=name: getattr(self, n)) for name in names})
+        return self
+
     @cached_property
     def alpha(self) -> C.Cleaned:
         return C.clean_alpha_patients(self.raw("site_alpha_patients"))
@@ -71,23 +87,30 @@ class ClinicalTables:
 
     @cached_property
     def patients(self) -> DataFrame:
-        return C.unify_patients(self.alpha.table, self.beta.table)
+        return self._kept(C.unify_patients(self.alpha.table, self.beta.table))
 
-    @property
+    @cached_property
     def labs(self) -> DataFrame:
-        return self.lab_cleaned.table
+        return self._kept(self.lab_cleaned.table)
 
-    @property
+    @cached_property
     def diagnoses(self) -> DataFrame:
-        return self.diagnosis_cleaned.table
+        return self._kept(self.diagnosis_cleaned.table)
 
-    @property
+    @cached_property
     def medications(self) -> DataFrame:
-        return self.medication_cleaned.table
+        return self._kept(self.medication_cleaned.table)
 
-    @property
+    @cached_property
     def variants(self) -> DataFrame:
-        return self.variant_cleaned.table
+        return self._kept(self.variant_cleaned.table)
+
+    @cached_property
+    def master(self) -> DataFrame:
+        """The one-row-per-patient master over the cleaned tables."""
+        return self._kept(
+            patient_master(self.patients, self.labs, self.diagnoses, self.medications, self.variants)
+        )
 
     @property
     def notes(self) -> DataFrame:

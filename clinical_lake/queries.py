@@ -34,7 +34,12 @@ def _zones(spark: SparkSession) -> L.LakeZones:
 
 
 def _master(t: ClinicalTables) -> DataFrame:
-    return master.patient_master(t.patients, t.labs, t.diagnoses, t.medications, t.variants)
+    return t.master
+
+
+def _shared(spark: SparkSession, source_dir: str) -> ClinicalTables:
+    """Cleaned tables for a query that reads them more than once: each is computed once."""
+    return ClinicalTables(spark, source_dir, reuse=True).preload()
 
 
 # Demographics and patients
@@ -49,7 +54,7 @@ def demographics_summary(spark: SparkSession, source_dir: str, as_of: dt.datetim
 
 
 def demographic_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.demographic_counts(_master(ClinicalTables(spark, source_dir)))
+    return stats.demographic_counts(_master(_shared(spark, source_dir)))
 
 
 def site_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def length_of_stay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cross_site_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = ClinicalTables(spark, source_dir)
+    t = _shared(spark, source_dir)
     return master.cross_site_patients(t.alpha.table, t.beta.table, t.patients)
 
 
@@ -143,13 +148,13 @@ def build_patient_master(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def integration_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = ClinicalTables(spark, source_dir)
+    t = _shared(spark, source_dir)
     unified = C.unify_audit(t.alpha.table, t.beta.table, t.patients)
     return unified.unionByName(master.master_audit(_master(t)))
 
 
 def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = ClinicalTables(spark, source_dir)
+    t = _shared(spark, source_dir)
     return stats.source_row_counts(t.patients, _master(t), t.labs, t.diagnoses, t.variants)
 
 
@@ -170,7 +175,7 @@ def patient_chapters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chapter_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = ClinicalTables(spark, source_dir)
+    t = _shared(spark, source_dir)
     return coding.chapter_by_site(coding.map_icd_chapters(t.diagnoses, t.chapters), t.patients)
 
 
@@ -226,16 +231,16 @@ def _rule_hits(t: ClinicalTables, as_of: dt.datetime) -> tuple[DataFrame, DataFr
 
 
 def flagged_records(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return risk.flagged_records(*_rule_hits(ClinicalTables(spark, source_dir), as_of))
+    return risk.flagged_records(*_rule_hits(_shared(spark, source_dir), as_of))
 
 
 def anomaly_summary(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    hits = _rule_hits(ClinicalTables(spark, source_dir), as_of)
+    hits = _rule_hits(_shared(spark, source_dir), as_of)
     return risk.anomaly_summary(*hits, risk.flagged_records(*hits))
 
 
 def patient_risk_flags(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = ClinicalTables(spark, source_dir)
+    t = _shared(spark, source_dir)
     ages, stays, negatives, criticals = _rule_hits(t, as_of)
     return risk.patient_risk_flags(
         _master(t),
@@ -252,7 +257,7 @@ def patient_risk_flags(spark: SparkSession, source_dir: str, as_of: dt.datetime
 
 
 def age_histogram(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return charts.age_histogram(_master(ClinicalTables(spark, source_dir)), as_of)
+    return charts.age_histogram(_master(_shared(spark, source_dir)), as_of)
 
 
 def variant_quality_points(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,7 +265,7 @@ def variant_quality_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def age_lab_correlation(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = ClinicalTables(spark, source_dir)
+    t = _shared(spark, source_dir)
     return charts.age_lab_correlation(_master(t), stats.lab_pivot(t.labs), as_of)
 
 
