@@ -50,7 +50,7 @@ def patient_ages(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFA
 
 
 def demographics_summary(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return stats.demographics_summary(_master(ClinicalTables(spark, source_dir)), as_of)
+    return stats.demographics_summary(_master(_shared(spark, source_dir)), as_of)
 
 
 def demographic_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def site_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def length_of_stay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.length_of_stay(_master(ClinicalTables(spark, source_dir)))
+    return stats.length_of_stay(_master(_shared(spark, source_dir)))
 
 
 def cross_site_patients(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def cross_site_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_patient_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return master.orphan_patient_ids(_master(ClinicalTables(spark, source_dir)))
+    return master.orphan_patient_ids(_master(_shared(spark, source_dir)))
 
 
 # Labs
@@ -140,7 +140,7 @@ def variant_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_patient_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the master sorted by patient id, with its integration audit."""
     zones = _zones(spark)
-    t = ClinicalTables(spark, source_dir)
+    t = _shared(spark, source_dir)
     L.write_sorted(_master(t), f"{zones.refined}/patient_master", ["patient_id"])
     stored = spark.read.parquet(f"{zones.refined}/patient_master")
     L.write_audit_frame(master.master_audit(stored), zones, "patient_master")
@@ -204,11 +204,11 @@ def combined_risk_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def age_out_of_bounds(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return risk.age_out_of_bounds(_master(ClinicalTables(spark, source_dir)), as_of)
+    return risk.age_out_of_bounds(_master(_shared(spark, source_dir)), as_of)
 
 
 def discharge_before_admission(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.discharge_before_admission(_master(ClinicalTables(spark, source_dir)))
+    return risk.discharge_before_admission(_master(_shared(spark, source_dir)))
 
 
 def negative_lab_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,15 +385,19 @@ def lab_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Audit every feed's cleaning, write the report with the rule, and return its rows."""
+    """Audit every feed's cleaning, write the report with the rule, and return its rows.
+
+    The seven audits are independent one-row aggregations; they run side by side and
+    only their rows (one per feed) come back to the driver.
+    """
     zones = _zones(spark)
     t = ClinicalTables(spark, source_dir)
-    audits = [c.audit() for c in t.cleaned.values()]
-    union = audits[0]
-    for a in audits[1:]:
-        union = union.unionByName(a)
-    report = L.quality_report_frame(union)
-    L.write_quality_report(report, zones, L.utc_now())
+    rows = L.run_concurrently({name: (lambda c=c: c.audit().first()) for name, c in t.cleaned.items()})
+    audits = spark.createDataFrame(
+        [tuple(rows[name]) for name in t.cleaned],
+        "dataset string, rows_in bigint, rows_out bigint, duplicates bigint, nulls bigint, encoding bigint",
+    )
+    L.write_quality_report(L.quality_report_frame(audits), zones, L.utc_now())
     return spark.read.json(f"{zones.consumption}/quality_report", schema=L.QUALITY_REPORT_SCHEMA).select(
         "dataset", "rows_in", "rows_out", "duplicates", "nulls", "encoding"
     )
