@@ -335,3 +335,33 @@ def test_identity_clusters_match_union_find(spark, source, expected_tables):
     want = {pid: (min(c), len(c)) for c in clusters.values() if len(c) > 1 for pid in c}
     got = {r["patient_id"]: (r["cluster_id"], r["cluster_size"]) for r in _rows(Q.patient_identity_clusters(spark, source))}
     assert got == want
+
+
+def test_hot_contact_and_hot_patient(spark):
+    """A third of all patients share one email, and one patient holds a third of all labs."""
+    from clinical_lake.plans.identity import identity_clusters
+    from clinical_lake.plans.master import lab_rollup
+
+    # Made-up patients: 300 in total, every third one on a shared household email.
+    patients = spark.createDataFrame(
+        [
+            (f"P{i:04d}", "shared@example.test" if i % 3 == 0 else f"p{i}@example.test", "Not Available")
+            for i in range(300)
+        ]
+        + [("Q0001", "Not Available", "555-0100"), ("Q0002", "Not Available", "(555) 0100")],
+        "patient_id string, contact_email string, contact_phone string",
+    )
+    got = {r["patient_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity_clusters(patients).collect()}
+    shared = [f"P{i:04d}" for i in range(0, 300, 3)]
+    assert {p: got[p] for p in shared} == {p: ("P0000", 100) for p in shared}
+    assert got["Q0001"] == ("Q0001", 2) and got["Q0002"] == ("Q0001", 2)
+    assert len(got) == 102
+
+    # Made-up lab rows: patient H holds a third of them.
+    rows = [(f"L{i}", "H" if i % 3 == 0 else f"X{i % 50}", "GLUCOSE_FASTING", float(i % 7), None, "Site A") for i in range(3000)]
+    labs = spark.createDataFrame(
+        rows, "lab_result_id string, patient_id string, test_name string, test_value double, collection_date timestamp_ntz, site string"
+    )
+    hot = {r["patient_id"]: r for r in lab_rollup(labs).collect()}["H"]
+    assert hot["lab_result_count"] == 1000 and hot["distinct_lab_tests"] == 1 and hot["lab_sites"] == "Site A"
+    assert abs(hot["avg_lab_value"] - sum(float(i % 7) for i in range(0, 3000, 3)) / 1000) < 1e-12

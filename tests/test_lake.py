@@ -90,6 +90,7 @@ def test_refresh_rerun_rewrites_same_contents(spark, data_dir, lake):
 
 def test_missing_required_column_stops_cleaning(spark, scratch_dir):
     broken = os.path.join(scratch_dir, "broken")
+    # A made-up lab feed that lacks most required columns.
     spark.createDataFrame([("LR1", "PT1")], "lab_result_id string, patient_ref string").write.parquet(
         os.path.join(broken, "site_gamma_lab_results.parquet")
     )
