@@ -365,3 +365,28 @@ def test_hot_contact_and_hot_patient(spark):
     hot = {r["patient_id"]: r for r in lab_rollup(labs).collect()}["H"]
     assert hot["lab_result_count"] == 1000 and hot["distinct_lab_tests"] == 1 and hot["lab_sites"] == "Site A"
     assert abs(hot["avg_lab_value"] - sum(float(i % 7) for i in range(0, 3000, 3)) / 1000) < 1e-12
+
+
+def test_profiles_agree_with_the_audits(spark, source):
+    """Repaired cells and duplicate keys per feed add up to the cleaning audit's counters."""
+    t = Q.ClinicalTables(spark, source)
+    audits = {name: c.audit().first() for name, c in t.cleaned.items()}
+    repaired = defaultdict(int)
+    for r in _rows(Q.encoding_repair_counts(spark, source)):
+        repaired[r["dataset"]] += r["repaired_cells"]
+    dup_rows, dup_keys = defaultdict(int), defaultdict(int)
+    for r in _rows(Q.duplicate_keys(spark, source)):
+        dup_rows[r["dataset"]] += r["row_count"]
+        dup_keys[r["dataset"]] += 1
+        assert 1 <= r["distinct_versions"] <= r["row_count"]
+    for name, a in audits.items():
+        assert repaired[name] == a["encoding"], name
+        assert dup_rows[name] - dup_keys[name] == a["duplicates"], name
+    profile = _rows(Q.column_null_profile(spark, source))
+    for r in profile:
+        assert r["cleaned_nulls"] >= r["raw_nulls"]
+    shapes = _rows(Q.date_shape_profile(spark, source))
+    for r in shapes:
+        assert 0 <= r["parsed_count"] <= r["value_count"]
+        if r["shape"] in ("null", "other"):
+            assert r["parsed_count"] == 0
