@@ -11,9 +11,11 @@ impossible date is NULL, with no second attempt under another format.
 | 'Mon d, yyyy' or 'd Mon yyyy'        | midnight of that day                   |
 | anything else                        | NULL                                   |
 
-Results are TIMESTAMP_NTZ. Parsing goes through `try_to_timestamp`, which reads the text
-in the session time zone; the session should run in UTC (see `clinical_lake.session`)
-so that every wall-clock time exists.
+Results are TIMESTAMP_NTZ and never depend on the session time zone: date-only shapes
+go through `try_to_date`, and ISO date-times are assembled from their digits with
+`try_make_timestamp_ntz` (an impossible date or time gives NULL). Only rarer ISO
+variants (fractions of a second) fall back to `try_to_timestamp`, which reads the text
+in the session time zone; `clinical_lake.session` runs sessions in UTC.
 """
 
 from __future__ import annotations
@@ -58,6 +60,24 @@ def _try(c: Column, fmt: str) -> Column:
     return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
 
 
+def _date(c: Column, fmt: str) -> Column:
+    """Midnight of a date-only text, independent of any time zone."""
+    return F.try_to_date(c, fmt).cast("timestamp_ntz")
+
+
+def _iso_datetime(iso: Column, with_seconds: bool) -> Column:
+    """'yyyy-MM-ddTHH:mm[:ss]' assembled from its digits; NULL when not a real instant."""
+    def part(start: int, length: int) -> Column:
+        return F.substring(iso, start, length).cast("int")
+
+    seconds = part(18, 2) if with_seconds else F.lit(0)
+    valid_seconds = (seconds < 60) if with_seconds else F.lit(True)
+    return F.when(
+        valid_seconds,
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds),
+    )
+
+
 def _first(c: Column, formats: tuple[str, ...]) -> Column:
     return F.coalesce(*[_try(c, f) for f in formats])
 
@@ -80,14 +100,14 @@ def parse_date(c: Column, rules: DateRules = MONTH_FIRST) -> Column:
     dash_fmt = "dd-MM-yyyy" if rules.dash_dayfirst else "MM-dd-yyyy"
     iso_text = F.concat(F.translate(F.substring(c, 1, 10), "/", "-"), F.substring(c, 11, 1 << 20))
     return (
-        F.when(c.rlike(SLASH_SHAPE), _try(c, slash_fmt))
-        .when(c.rlike(DASH_SHAPE), _try(c, dash_fmt))
-        .when(c.rlike(ISO_DATE_ONLY), _try(iso_text, "yyyy-MM-dd"))
-        .when(c.rlike(ISO_SECONDS), _try(iso_text, "yyyy-MM-dd'T'HH:mm:ss"))
-        .when(c.rlike(ISO_MINUTES), _try(iso_text, "yyyy-MM-dd'T'HH:mm"))
+        F.when(c.rlike(SLASH_SHAPE), _date(c, slash_fmt))
+        .when(c.rlike(DASH_SHAPE), _date(c, dash_fmt))
+        .when(c.rlike(ISO_DATE_ONLY), _date(iso_text, "yyyy-MM-dd"))
+        .when(c.rlike(ISO_SECONDS), _iso_datetime(iso_text, with_seconds=True))
+        .when(c.rlike(ISO_MINUTES), _iso_datetime(iso_text, with_seconds=False))
         .when(c.rlike(ISO_SHAPE), _first(iso_text, ISO_FORMATS))
-        .when(c.rlike(MONTH_FIRST_SHORT), _try(c, "MMM d, yyyy"))
-        .when(c.rlike(DAY_FIRST_SHORT), _try(c, "d MMM yyyy"))
+        .when(c.rlike(MONTH_FIRST_SHORT), _date(c, "MMM d, yyyy"))
+        .when(c.rlike(DAY_FIRST_SHORT), _date(c, "d MMM yyyy"))
         .when(c.rlike(MONTH_NAME_SHAPE), _first(c, MONTH_NAME_FORMATS))
     )
 
