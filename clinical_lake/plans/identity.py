@@ -1,12 +1,9 @@
 """Patient identity clusters: records that share an email or a phone number.
 
 Links are the connected components of a bipartite graph between patients and contact
-tokens (lower-cased email, phone digits). Components are found by min-label
-propagation: each round, every token takes the smallest label of its patients and every
-patient the smallest label of its tokens. No pairs are ever formed, so a household
-email shared by a third of all patients costs one partially aggregated group, not a
-quadratic join. Rounds are bounded by the graph's diameter; lineage is cut with
-reliable checkpoints in the session's checkpoint folder.
+tokens (lower-cased email, phone digits). No pairs of patients are ever formed, so a
+household email shared by a third of all patients is one node with many edges, not a
+quadratic join.
 """
 
 from __future__ import annotations
@@ -14,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinical_lake.session import shared_dir
+from clinical_lake.operators.components import connected_components
 
 NOT_AVAILABLE = "Not Available"
-CHECKPOINT_EVERY = 4
 
 
 def contact_tokens(patients: DataFrame) -> DataFrame:
@@ -36,34 +32,15 @@ def contact_tokens(patients: DataFrame) -> DataFrame:
     return edges.where(F.col("token").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest patient id reachable from each patient through shared tokens."""
-    spark = edges.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-    edges = edges.checkpoint()
-    labels = edges.select("patient_id").distinct().withColumn("label", F.col("patient_id"))
-    for round_no in range(1, max_rounds + 1):
-        token_label = edges.join(labels, "patient_id").groupBy("token").agg(F.min("label").alias("token_label"))
-        offered = edges.join(token_label, "token").groupBy("patient_id").agg(F.min("token_label").alias("offer"))
-        updated = labels.join(offered, "patient_id", "left").select(
-            "patient_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "patient_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def identity_clusters(patients: DataFrame) -> DataFrame:
     """Patients in clusters of two or more, with the cluster's smallest id and size."""
-    labels = connected_components(contact_tokens(patients))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").where(F.col("cluster_size") >= 2).select(
-        "patient_id", F.col("label").alias("cluster_id"), "cluster_size"
+    # A leading 0 sorts patients before tokens, so a component is named by its smallest patient.
+    edges = contact_tokens(patients).select(
+        F.concat(F.lit("0"), "patient_id").alias("patient"), F.concat(F.lit("1"), "token").alias("token")
+    )
+    members = connected_components(edges, "patient", "token").where(F.col("node").startswith("0"))
+    labels = members.select(F.expr("substring(node, 2)").alias("patient_id"), F.expr("substring(component, 2)").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes.where(F.col("cluster_size") >= 2), "cluster_id").select(
+        "patient_id", "cluster_id", "cluster_size"
     )
