@@ -25,7 +25,8 @@ DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
 MAX_LABELLED = 20_000  # training documents; more add little to a linear model
 FEATURES = 1 << 15
-TOLERANCE = 1e-4
+TOLERANCE = 0.01  # residual of a domain, as a share of all tokens
+STEP = 1.5  # below 2, where gradient steps on this problem stop converging
 
 
 def domain_label(quality: Column, toxic: Column) -> Column:
@@ -75,7 +76,7 @@ def _rate(posterior: Column, steps: list[list[float]]) -> Column:
         return F.lit(1.0)
     move = lambda step: F.aggregate(F.zip_with(posterior, step, lambda p, g: p * g), F.lit(0.0), lambda total, x: total + x)
     return F.aggregate(
-        F.array(*(F.array(*map(F.lit, step)) for step in steps)), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - move(step))
+        F.array(*map(F.lit, steps)), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - move(step))
     )
 
 
@@ -84,7 +85,8 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, repeat
 
     `targets` are the domains' shares of all tokens. Their total is the largest for which
     no domain has to be repeated more than `repeat` times on average. Steps go on until
-    the residuals stop falling; a target that no document can meet keeps its residual.
+    every domain is within `TOLERANCE` of its target or the residuals stop falling, as
+    they do where no documents can meet a target.
     """
     totals = lambda rate: members.agg(
         *(F.coalesce(F.sum(rate * F.col("n_tokens") * F.get("posterior", F.lit(k))), F.lit(0.0)) for k in range(len(DOMAINS)))
@@ -96,12 +98,12 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, repeat
     error = math.inf
     while True:
         reached = totals(_rate(F.col("posterior"), steps))
-        # Relative to the tokens a domain has, so that a full step never overshoots.
-        step = [(now - w * total) / have if have else 0.0 for now, w, have in zip(reached, wanted, present)]
-        before, error = error, sum(have * s * s for have, s in zip(present, step)) / max(sum(present), 1.0)
-        if error < TOLERANCE**2 or error > before * (1 - 1e-3):
+        residuals = [now - w * total for now, w in zip(reached, wanted)]
+        before, error = error, sum(x * x / have for x, have in zip(residuals, present) if have)
+        if max(map(abs, residuals)) <= TOLERANCE * sum(present) or error > 0.99 * before:
             return members.withColumn("rate", _rate(F.col("posterior"), steps))
-        steps.append(step)
+        # Relative to the tokens that a domain has.
+        steps.append([STEP * x / have if have else 0.0 for x, have in zip(residuals, present)])
 
 
 def mix_documents(
