@@ -6,6 +6,10 @@ with one minimizer travel as one passage. A task joins passages that share a min
 into texts of bounded size, sorts their suffixes by induced sorting, and reads runs of
 equal strings from the permuted common prefixes.
 
+A first pass counts minimizers and marks the repeated ones in a bitmap of fixed size, so
+that passages which cannot repeat stay where they are. The bitmap only ever lets too many
+through: the more text, the fuller it gets, and the result is the same.
+
 Copies of a whole passage are settled before sorting: in each input task first, so a
 passage in a third of all documents leaves one row per task. A minimizer with very many
 different passages is dealt out again under another hash.
@@ -33,24 +37,36 @@ PASSAGES = pa.schema([("shard", pa.int64()), ("doc_id", pa.int64()), ("start", p
 PASSAGE_COLUMNS = "shard long, doc_id long, start long, stop long, passage binary"
 CUT = pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
 STRINGS_AT_ONCE = 1 << 22
+FILTER_BITS = 28
 
 
 def _k(length: int) -> int:
     return max(8, length * 2 // 5 // 8 * 8)
 
 
-def minimizer_runs(text: bytes, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring `length`-byte strings with one minimizer: first start, last start, and minimizer."""
+def _minimizers(text: bytes, length: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all k-byte strings of a text, and the smallest of them within each `length`-byte string."""
     k = _k(length)
     words = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
     hashes = np.full(len(text) - k + 1, 0x9E3779B97F4A7C15 * (2 * seed + 1) & 0xFFFFFFFFFFFFFFFF, np.uint64)
     for at in range(0, k, 8):
         hashes = (hashes ^ words[at : at + len(hashes)]) * np.uint64(0xC2B2AE3D27D4EB4F)
         hashes ^= hashes >> np.uint64(31)
-    shards = _sliding_minimum(hashes, length - k + 1).view(np.int64)
-    first = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1]])
-    last = np.r_[first[1:] - 1, len(shards) - 1]
-    return first, last, shards[first]
+    return hashes, _sliding_minimum(hashes, length - k + 1)
+
+
+def minimizer_places(text: bytes, length: int) -> np.ndarray:
+    """The minimizer at each place of a text where one lies; a string that occurs twice has its minimizer at two places."""
+    hashes, smallest = _minimizers(text, length, 0)
+    around = np.full(length - _k(length), np.iinfo(np.uint64).max, np.uint64)
+    largest = ~_sliding_minimum(np.concatenate([around, ~smallest, around]), length - _k(length) + 1)
+    return hashes[hashes == largest].view(np.int64)
+
+
+def _parts(text: bytes, length: int) -> Iterator[tuple[int, bytes]]:
+    """Parts of a text, with their offsets, that together hold each `length`-byte string once."""
+    for offset in range(0, len(text) - length + 1, STRINGS_AT_ONCE):
+        yield offset, text[offset : offset + STRINGS_AT_ONCE + length - 1]
 
 
 def _sliding_minimum(values: np.ndarray, window: int) -> np.ndarray:
@@ -63,19 +79,53 @@ def _sliding_minimum(values: np.ndarray, window: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[window - 1 : window - 1 + n])
 
 
-def passages(text: bytes, length: int, seed: int = 0) -> Iterator[tuple[int, int, bytes]]:
-    """(shard, start, passage) such that each `length`-byte string of the text lies in exactly one passage."""
-    for offset in range(0, len(text) - length + 1, STRINGS_AT_ONCE):
-        part = text[offset : offset + STRINGS_AT_ONCE + length - 1]
-        first, last, shards = minimizer_runs(part, length, seed)
-        for a, b, shard in zip(first.tolist(), last.tolist(), shards.tolist()):
-            yield shard, offset + a, part[a : b + length]
+def passages(text: bytes, length: int, seed: int = 0, repeated: np.ndarray | None = None) -> Iterator[tuple[int, int, bytes]]:
+    """(shard, start, passage) such that each `length`-byte string of the text lies in exactly one passage.
+
+    With a bitmap of `repeated` minimizers, only passages whose minimizer is marked there.
+    """
+    for offset, part in _parts(text, length):
+        shards = _minimizers(part, length, seed)[1].view(np.int64)
+        first = np.flatnonzero(np.r_[True, shards[1:] != shards[:-1]])
+        stop = np.r_[first[1:], len(shards)] + length - 1
+        shards = shards[first]
+        if repeated is not None:
+            bit = shards & ((1 << FILTER_BITS) - 1)
+            marked = (repeated[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            first, stop, shards = first[marked], stop[marked], shards[marked]
+        for a, b, shard in zip(first.tolist(), stop.tolist(), shards.tolist()):
+            yield shard, offset + a, part[a:b]
+
+
+def _place_batches(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (text.as_py() for text in batch.column("text"))
+            places = [minimizer_places(part, length) for text in texts for _, part in _parts(text, length)]
+            if places:
+                shards, counts = np.unique(np.concatenate(places), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(shards), pa.array(np.minimum(counts, 2).astype(np.int8))], names=["shard", "n"])
+
+    return run
+
+
+def repeated_minimizers(texts: DataFrame, length: int) -> np.ndarray:
+    """Bitmap of 2 ** FILTER_BITS bits in which every minimizer that lies at two or more places is marked."""
+    places = texts.mapInArrow(_place_batches(length), "shard long, n tinyint")
+    repeated = places.groupBy("shard").agg(F.sum("n").alias("n")).where("n > 1")
+    bit = F.col("shard").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    marks = repeated.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, int(shard & 63))").alias("mark"))
+    # At most 2 ** (FILTER_BITS - 6) rows, whatever the input.
+    found = marks.groupBy("word").agg(F.bit_or("mark").alias("mark")).toArrow()
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    bitmap[found.column("word").to_numpy()] = found.column("mark").to_numpy()
+    return bitmap.view(np.uint8)
 
 
 def settle_copies(rows: Iterator[tuple], max_held: int = MAX_HELD) -> Iterator[tuple]:
     """Of equal passages among (shard, doc_id, start, passage) pass on the earliest; others become removals.
 
-    A removal has neither shard nor passage. At most `max_held` passages are remembered.
+    A removal has no passage, and any shard. At most `max_held` passages are remembered.
     """
     held: dict[bytes, tuple[int, int, int]] = {}
     for shard, doc_id, start, passage in rows:
@@ -88,18 +138,18 @@ def settle_copies(rows: Iterator[tuple], max_held: int = MAX_HELD) -> Iterator[t
         elif now != before:
             first, later = (now, before) if now < before else (before, now)
             held[passage] = first
-            yield None, later[0], later[1], later[1] + len(passage), None
+            yield shard ^ hash(later), later[0], later[1], later[1] + len(passage), None
     yield from ((s, d, a, a + len(p), p) for p, (d, a, s) in held.items())
 
 
-def _passage_batches(length: int):
+def _passage_batches(length: int, repeated):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             (shard, doc_id, start, passage)
             for batch in batches
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
             if doc_id is not None
-            for shard, start, passage in passages(text.as_py(), length)
+            for shard, start, passage in passages(text.as_py(), length, 0, repeated.value)
         )
         yield from batches_of(settle_copies(rows), PASSAGES)
 
@@ -162,7 +212,7 @@ def _shard_batches(length: int, seed: int):
             held.clear()
 
         for batch in batches:
-            for key, doc_id, start, passage in zip(*(batch.column(n).to_pylist() for n in ("shard", "doc_id", "start", "passage"))):
+            for key, doc_id, start, stop, passage in zip(*(column.to_pylist() for column in batch.columns)):
                 if key != shard:
                     if again:
                         yield from deal_again()
@@ -171,6 +221,9 @@ def _shard_batches(length: int, seed: int):
                     if sum(len(p) for _, _, p in ready) >= SHARD_BYTES:
                         yield from ((None, *found, None) for found in repeats(ready, length))
                         ready.clear()
+                if passage is None:
+                    yield key, doc_id, start, stop, None
+                    continue
                 now, before = (doc_id, start), held.get(passage)
                 if before is None:
                     held[passage] = now
@@ -195,13 +248,15 @@ def _shard_batches(length: int, seed: int):
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, stop) byte spans, overlapping in part, that cover each `length`-byte string which also starts earlier."""
-    found = materialize(utf8_texts(docs).mapInArrow(_passage_batches(length), PASSAGE_COLUMNS))
-    spans = found.where(F.col("passage").isNull()).select("doc_id", "start", "stop")
-    waiting = found.where(F.col("passage").isNotNull())
+    texts = utf8_texts(docs)
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_minimizers(texts, length))
+    waiting = texts.mapInArrow(_passage_batches(length, repeated), PASSAGE_COLUMNS)
+    spans = None
     for seed in range(LAST_SEED + 1):
         dealt = waiting.repartition("shard").sortWithinPartitions("shard")
         found = materialize(dealt.mapInArrow(_shard_batches(length, seed), PASSAGE_COLUMNS))
-        spans = spans.unionByName(found.where(F.col("passage").isNull()).select("doc_id", "start", "stop"))
+        settled = found.where(F.col("passage").isNull()).select("doc_id", "start", "stop")
+        spans = settled if spans is None else spans.unionByName(settled)
         waiting = found.where(F.col("passage").isNotNull())
         if waiting.isEmpty():
             break
