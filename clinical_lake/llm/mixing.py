@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinical_lake.llm.frames import bind, pick
+from clinical_lake.operators.lookup import bounded_broadcast
 from clinical_lake.operators.materialize import materialize
 
 DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
 MAX_LABELLED = 20_000  # training documents; more add little to a linear model
-FEATURES = 1 << 15
+FEATURES = 1 << 14
 TOLERANCE = 0.01  # residual of a domain, as a share of all tokens
 STEP = 1.5  # below 2, where gradient steps on this problem stop converging
 
@@ -34,12 +35,19 @@ def domain_label(quality: Column, toxic: Column) -> Column:
     return F.when(quality.isNull() | toxic.isNull(), None).when(toxic == 1, 2.0).when(quality == 1, 0.0).otherwise(1.0)
 
 
-def _terms(text: Column) -> Column:
-    """Lower-case words and punctuation runs, plus one term each for repetitiveness and capitals."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"), F.lit(0))
-    share = lambda part, whole: F.floor(10 * part / F.greatest(whole, F.lit(1))).cast("string")
-    capitals = share(F.length(F.regexp_replace(text, r"\P{Lu}+", "")), F.length(text))
-    return bind(words, lambda w: F.concat(w, F.array(F.concat(F.lit("distinct="), share(F.size(F.array_distinct(w)), F.size(w))), F.concat(F.lit("capitals="), capitals))))
+def _featured(docs: DataFrame, *carried: str) -> DataFrame:
+    """(*carried, n_tokens, features): lower-case words and punctuation runs, and how far they repeat."""
+    terms = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"), F.lit(0))
+
+    def with_repetition(words: Column) -> Column:
+        kinds = F.array_distinct(words)
+        share = F.floor(10 * F.size(kinds) / F.greatest(F.size(words), F.lit(1)))
+        return F.struct(F.size(words).cast("long").alias("n"), F.array_append(kinds, F.concat(F.lit("distinct="), share.cast("string"))).alias("terms"))
+
+    split = docs.select(*carried, bind(terms, with_repetition).alias("found"))
+    split = split.select(*carried, F.col("found.n").alias("n_tokens"), F.col("found.terms").alias("terms"))
+    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(split)
+    return hashed.drop("terms")
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
@@ -48,23 +56,20 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
     The classifier learns from at most `max_labelled` documents of `labels` (doc_id,
     quality, toxic), picked by a hash of their ids. Without any, all domains are alike.
     """
-    text = F.coalesce("text", F.lit(""))
-    featured = pick(docs, "doc_id", "source", "text").select(
-        F.col("doc_id"), "source", F.size(F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")).alias("n_tokens"), _terms(text).alias("terms"),
-        (F.trim(F.regexp_replace(text, r"\s+", " ")) == "").alias("blank"),
-    )
-    featured = featured.withColumn("n_tokens", F.when(F.col("blank"), 0).otherwise(F.col("n_tokens")).cast("long"))
-    featured = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(featured)
+    texts = pick(docs, "doc_id", "source", "text")
     known = pick(labels, "doc_id", "quality", "toxic").select(
         F.col("doc_id").alias("labelled_id"), domain_label(F.col("quality"), F.col("toxic")).alias("label")
     )
+    # At most `max_labelled` rows, so only their documents are read for training.
     known = known.where(F.col("label").isNotNull()).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_labelled)
-    training = materialize(featured.join(known, F.col("doc_id") == F.col("labelled_id")).select("features", "label"))
+    labelled = texts.join(bounded_broadcast(known), F.col("doc_id") == F.col("labelled_id"))
+    training = materialize(_featured(labelled, "label").select("features", "label"))
+    featured = _featured(texts, "doc_id", "source")
     if training.isEmpty():
         posterior = F.array(*(F.lit(1 / len(DOMAINS)) for _ in DOMAINS))
         return featured.select("doc_id", "source", "n_tokens", posterior.alias("posterior"))
-    learner = LogisticRegression(family="multinomial", regParam=0.002, maxIter=60, standardization=False)
-    scored = learner.fit(training).transform(featured.drop("label"))
+    learner = LogisticRegression(family="multinomial", regParam=0.002, maxIter=40, standardization=False)
+    scored = learner.fit(training).transform(featured)
     classes = vector_to_array("probability")
     posterior = bind(classes, lambda p: F.array(*(F.coalesce(F.get(p, F.lit(i)), F.lit(0.0)) for i in range(len(DOMAINS)))))
     return scored.select("doc_id", "source", "n_tokens", posterior.alias("posterior"))

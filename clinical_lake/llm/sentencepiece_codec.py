@@ -28,7 +28,7 @@ from clinical_lake.llm.frames import utf8_texts
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-MAX_KNOWN_WORDS = 300_000
+MAX_KNOWN_WORDS = 700_000
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 DIGESTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
@@ -44,13 +44,14 @@ class PieceCodec:
         self.scores = {piece: p.get_score(i) for piece, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
-            self.automaton.add_word(piece, len(piece))
+            if len(piece) > 1:
+                self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
         crossed = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         ends_word = "\n" if not any("\n" in piece for piece in self.ids) else ""
         self.words = re.compile("(?s).+" if crossed else f"{ends_word}|{SPACE}*[^{SPACE}{ends_word}]+|{SPACE}+" if ends_word else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, list[int]] = {}
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.compatible = lru_cache(1 << 19)(self._compatible)
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best-scored pair, the leftmost first, until none is left."""
@@ -69,12 +70,9 @@ class PieceCodec:
         """The pieces of a word; a character that the vocabulary lacks is a piece of its own."""
         if word in self.scores and self.compatible("", word):
             return [word]
-        lengths: list[list[int]] = [[] for _ in word]
+        lengths = [[1] for _ in word]
         for end, length in self.automaton.iter(word):
             lengths[end - length + 1].append(length)
-        for at, char in enumerate(word):
-            if not lengths[at] or lengths[at][0] != 1:
-                lengths[at].insert(0, 1)
         failed = bytearray(len(word) // 8 + 1)
         found: list[str] = []
         tried: list[int] = []

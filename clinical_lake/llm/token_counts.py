@@ -16,6 +16,7 @@ import base64
 import math
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -26,7 +27,7 @@ from clinical_lake.llm.frames import utf8_texts
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern published with the vocabulary.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_TRIE_NODES = 400_000
+MAX_TRIE_NODES = 700_000
 COUNTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_pre_tokens", pa.int64()), ("n_bytes", pa.int64())])
 
 
@@ -48,59 +49,71 @@ class ForwardTrie:
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
         self.unknown = min(scores.values(), default=0.0) - 10
+        self.known: dict[str, int] = {}
         self.clear()
 
     def clear(self) -> None:
-        self.root = (0.0, 0, {})
+        self.root = [0.0, 0, {}]
         self.nodes = 1
+        self.known.clear()
+
+    def pieces(self, word: str, max_nodes: int) -> int:
+        """`count` of a pre-token, looked up if it was counted before; at `max_nodes` the trie starts afresh."""
+        found = self.known.get(word)
+        if found is None:
+            if self.nodes > max_nodes:
+                self.clear()
+            found = self.known[word] = self.count(word.encode())
+        return found
 
     def count(self, word: bytes) -> int:
         """Number of pieces of `word`, as stored where it ends in the trie."""
         path = [self.root]
         node = self.root
         for end, byte in enumerate(word, 1):
-            below = node[2].get(byte)
+            below = node[2]
             if below is None:
-                below = node[2][byte] = self._forward(word, end, path)
+                below = node[2] = {}
+            node = below.get(byte)
+            if node is None:
+                node = below[byte] = self._forward(word, end, path)
                 self.nodes += 1
-            path.append(below)
-            node = below
+            path.append(node)
         return node[1]
 
-    def _forward(self, word: bytes, end: int, path: list) -> tuple[float, int, dict]:
-        before = path[end - 1]
-        best, pieces = before[0] + self.scores.get(word[end - 1 : end], self.unknown), before[1] + 1
+    def _forward(self, word: bytes, end: int, path: list) -> list:
+        """[best score, pieces, children] of the prefix of `word` that ends at `end`."""
+        scores = self.scores
+        best, pieces, _ = path[end - 1]
+        best += scores.get(word[end - 1 : end], self.unknown)
         for start in range(max(0, end - self.longest), end - 1):
-            score = self.scores.get(word[start:end])
+            score = scores.get(word[start:end])
             if score is not None:
-                score += path[start][0]
-                if score > best or (score == best and path[start][1] + 1 < pieces):
-                    best, pieces = score, path[start][1] + 1
-        return best, pieces, {}
+                before = path[start]
+                score += before[0]
+                if score > best or (score == best and before[1] < pieces):
+                    best, pieces = score, before[1]
+        return [best, pieces + 1, None]
+
+
+@lru_cache(2)
+def shared_trie(rank_file: bytes) -> ForwardTrie:
+    """The trie for a vocabulary, kept by a Python worker from task to task."""
+    return ForwardTrie(zipf_scores(rank_file))
 
 
 def _count_batches(rank_file, max_nodes: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = ForwardTrie(zipf_scores(rank_file.value))
-        split = regex.compile(PRE_TOKENS).finditer
-        known: dict[str, int] = {}
+        trie = shared_trie(rank_file.value)
+        split = regex.compile(PRE_TOKENS).findall
         for batch in batches:
             tokens, pre_tokens, sizes = [], [], []
             for text in batch.column("text"):
                 data = text.as_py()
-                total = n = 0
-                for match in split(data.decode("utf-8", "replace")):
-                    word = match.group()
-                    pieces = known.get(word)
-                    if pieces is None:
-                        if trie.nodes > max_nodes:
-                            trie.clear()
-                            known.clear()
-                        pieces = known[word] = trie.count(word.encode())
-                    total += pieces
-                    n += 1
-                tokens.append(total)
-                pre_tokens.append(n)
+                words = split(data.decode("utf-8", "replace"))
+                known = trie.known
+                tokens.append(sum([known.get(word) or trie.pieces(word, max_nodes) for word in words]))
+                pre_tokens.append(len(words))
                 sizes.append(len(data))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(tokens, pa.int64()), pa.array(pre_tokens, pa.int64()), pa.array(sizes, pa.int64())],
