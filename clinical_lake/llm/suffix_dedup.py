@@ -151,7 +151,7 @@ def _passage_batches(length: int, repeated):
             if doc_id is not None
             for shard, start, passage in passages(text.as_py(), length, 0, repeated.value)
         )
-        yield from batches_of(settle_copies(rows), PASSAGES)
+        yield from batches_of(join_removals(settle_copies(rows)), PASSAGES)
 
     return run
 
@@ -192,6 +192,53 @@ def _may_repeat_itself(passage: bytes, length: int) -> bool:
     return len(passage) > length and (len(shared) < 16 or passage.find(shared, len(passage) - length + 1) >= 0)
 
 
+def _reach(parts: list[bytes]) -> list[int]:
+    """For each part the longest prefix that it shares with another one, which sorts next to it."""
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    reach = [0] * len(parts)
+    for a, b in zip(order, order[1:]):
+        n = min(len(parts[a]), len(parts[b]))
+        differing = int.from_bytes(parts[a][:n], "big") ^ int.from_bytes(parts[b][:n], "big")
+        shared = n - (differing.bit_length() + 7) // 8
+        reach[a], reach[b] = max(reach[a], shared), max(reach[b], shared)
+    return reach
+
+
+def may_match(found: list[bytes], length: int, seed: int) -> list[bytes]:
+    """The passages of one minimizer that can share a `length`-byte string, or that may repeat one themselves.
+
+    Such a string lies around the minimizer, so what a passage shares to its left and to
+    its right with any others must add up to its length.
+    """
+    alone = [p for p in found if _may_repeat_itself(p, length)]
+    if len(found) < 2:
+        return alone
+    hashes, _ = _minimizers(found[0][:length], length, seed)
+    at = int(hashes.argmin())
+    minimizer = found[0][at : at + _k(length)]
+    places = [p.find(minimizer) for p in found]
+    right = _reach([p[i:] for p, i in zip(found, places)])
+    left = _reach([p[:i][::-1] for p, i in zip(found, places)])
+    enough = {p for p, a, b in zip(found, left, right) if a + b >= length}
+    return [p for p in found if p in enough or p.find(minimizer, p.find(minimizer) + 1) >= 0]
+
+
+def join_removals(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The same rows, with removals that follow and overlap each other in a document made one."""
+    held = None
+    for row in rows:
+        if row[4] is not None:
+            yield row
+        elif held and held[1] == row[1] and held[2] <= row[2] <= held[3]:
+            held = (*held[:3], max(held[3], row[3]), None)
+        else:
+            if held:
+                yield held
+            held = row
+    if held:
+        yield held
+
+
 def _shard_batches(length: int, seed: int):
     """Removals among passages sorted by shard; passages of overfull shards come out again under the next hash."""
 
@@ -201,8 +248,7 @@ def _shard_batches(length: int, seed: int):
         shard, again = None, False
 
         def close() -> None:
-            if len(held) > 1 or any(_may_repeat_itself(p, length) for p in held):
-                ready.extend((d, s, p) for p, (d, s) in held.items())
+            ready.extend((*held[p], p) for p in may_match(list(held), length, seed))
             held.clear()
 
         def deal_again() -> Iterator[tuple]:

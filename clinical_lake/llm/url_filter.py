@@ -82,8 +82,8 @@ def _smoothed(counts: DataFrame, length: int) -> DataFrame:
     sides = ("accepted", "rejected")
     shorter = "substring(gram, 2)"
     if length == 1:
-        lower = counts.sparkSession.createDataFrame([(c, 1 / len(ALPHABET)) for c in ALPHABET], "gram string, p double")
-        lower = lower.select("gram", *(F.col("p").alias(s) for s in sides))
+        alike = (F.lit(1 / len(ALPHABET)).alias(s) for s in sides)
+        lower = counts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ALPHABET))).alias("gram"), *alike)
         grams = lower.select("gram")
         lower = lower.withColumnRenamed("gram", "tail")
         tail = F.col("gram")
