@@ -98,7 +98,7 @@ def parse_date(c: Column, rules: DateRules = MONTH_FIRST) -> Column:
     """Parse cleaned date text (or pass through a timestamp truncated to midnight)."""
     slash_fmt = "dd/MM/yyyy" if rules.slash_dayfirst else "MM/dd/yyyy"
     dash_fmt = "dd-MM-yyyy" if rules.dash_dayfirst else "MM-dd-yyyy"
-    iso_text = F.concat(F.translate(F.substring(c, 1, 10), "/", "-"), F.substring(c, 11, 1 << 20))
+    iso_text = F.concat(F.translate(F.substring(c, 1, 10), "/", "-"), F.substring(c, F.lit(11), F.length(c)))
     return (
         F.when(c.rlike(SLASH_SHAPE), _date(c, slash_fmt))
         .when(c.rlike(DASH_SHAPE), _date(c, dash_fmt))

@@ -37,9 +37,19 @@ def _master(t: ClinicalTables) -> DataFrame:
     return t.master
 
 
-def _shared(spark: SparkSession, source_dir: str) -> ClinicalTables:
-    """Cleaned tables for a query that reads them more than once: each is computed once."""
-    return ClinicalTables(spark, source_dir, reuse=True).preload()
+def _shared(spark: SparkSession, source_dir: str, *tables: str) -> ClinicalTables:
+    """Cleaned tables (the named ones, else all) for a query that reads them more than once: each is computed once."""
+    t = ClinicalTables(spark, source_dir, reuse=True)
+    return t.preload(tables) if tables else t.preload()
+
+
+def _with_demographics(patients: DataFrame) -> DataFrame:
+    """The master's rows with demographics: the unified patients that have an id."""
+    return patients.where(F.col("patient_id").isNotNull()).withColumn("has_patient_demographics", F.lit(True))
+
+
+def _demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _with_demographics(ClinicalTables(spark, source_dir).patients)
 
 
 # Demographics and patients
@@ -50,11 +60,11 @@ def patient_ages(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFA
 
 
 def demographics_summary(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return stats.demographics_summary(_master(_shared(spark, source_dir)), as_of)
+    return stats.demographics_summary(_demographics(spark, source_dir), as_of)
 
 
 def demographic_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.demographic_counts(_master(_shared(spark, source_dir)))
+    return stats.demographic_counts(_demographics(spark, source_dir))
 
 
 def site_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,16 +72,16 @@ def site_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def length_of_stay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.length_of_stay(_master(_shared(spark, source_dir)))
+    return stats.length_of_stay(_demographics(spark, source_dir))
 
 
 def cross_site_patients(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _shared(spark, source_dir)
+    t = _shared(spark, source_dir, "patients")
     return master.cross_site_patients(t.alpha.table, t.beta.table, t.patients)
 
 
 def orphan_patient_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return master.orphan_patient_ids(_master(_shared(spark, source_dir)))
+    return master.orphan_patient_ids(_master(ClinicalTables(spark, source_dir)))
 
 
 # Labs
@@ -140,7 +150,7 @@ def variant_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_patient_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the master sorted by patient id, with its integration audit."""
     zones = _zones(spark)
-    t = _shared(spark, source_dir)
+    t = ClinicalTables(spark, source_dir)
     L.write_sorted(_master(t), f"{zones.refined}/patient_master", ["patient_id"])
     stored = spark.read.parquet(f"{zones.refined}/patient_master")
     L.write_audit_frame(master.master_audit(stored), zones, "patient_master")
@@ -175,7 +185,7 @@ def patient_chapters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chapter_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _shared(spark, source_dir)
+    t = ClinicalTables(spark, source_dir)
     return coding.chapter_by_site(coding.map_icd_chapters(t.diagnoses, t.chapters), t.patients)
 
 
@@ -204,11 +214,11 @@ def combined_risk_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def age_out_of_bounds(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return risk.age_out_of_bounds(_master(_shared(spark, source_dir)), as_of)
+    return risk.age_out_of_bounds(_demographics(spark, source_dir), as_of)
 
 
 def discharge_before_admission(spark: SparkSession, source_dir: str) -> DataFrame:
-    return risk.discharge_before_admission(_master(_shared(spark, source_dir)))
+    return risk.discharge_before_admission(_demographics(spark, source_dir))
 
 
 def negative_lab_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,7 +231,7 @@ def critical_lab_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _rule_hits(t: ClinicalTables, as_of: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    m = _master(t)
+    m = _with_demographics(t.patients)
     return (
         risk.age_out_of_bounds(m, as_of),
         risk.discharge_before_admission(m),
@@ -231,11 +241,11 @@ def _rule_hits(t: ClinicalTables, as_of: dt.datetime) -> tuple[DataFrame, DataFr
 
 
 def flagged_records(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return risk.flagged_records(*_rule_hits(_shared(spark, source_dir), as_of))
+    return risk.flagged_records(*_rule_hits(_shared(spark, source_dir, "patients", "labs"), as_of))
 
 
 def anomaly_summary(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    hits = _rule_hits(_shared(spark, source_dir), as_of)
+    hits = _rule_hits(_shared(spark, source_dir, "patients", "labs"), as_of)
     return risk.anomaly_summary(*hits, risk.flagged_records(*hits))
 
 
@@ -257,7 +267,7 @@ def patient_risk_flags(spark: SparkSession, source_dir: str, as_of: dt.datetime
 
 
 def age_histogram(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return charts.age_histogram(_master(_shared(spark, source_dir)), as_of)
+    return charts.age_histogram(_demographics(spark, source_dir), as_of)
 
 
 def variant_quality_points(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,8 +275,8 @@ def variant_quality_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def age_lab_correlation(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    t = _shared(spark, source_dir)
-    return charts.age_lab_correlation(_master(t), stats.lab_pivot(t.labs), as_of)
+    t = ClinicalTables(spark, source_dir)
+    return charts.age_lab_correlation(_with_demographics(t.patients), stats.lab_pivot(t.labs), as_of)
 
 
 # Raw-feed profiles
@@ -439,14 +449,14 @@ def _run_root(spark: SparkSession, name: str) -> str:
     return f"{lake_root(spark)}/runs/{name}/{uuid.uuid4().hex}"
 
 
-def _lab_feed(source_dir: str) -> ST.FeedFiles:
-    return ST.FeedFiles(source_dir, "site_gamma_lab_results.parquet")
+def _lab_feed(spark: SparkSession, source_dir: str) -> ST.FeedFiles:
+    return ST.table_files(spark, source_dir, "site_gamma_lab_results")
 
 
 def stream_lab_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the lab feed into the keyed lab table with cross-batch survivorship."""
     paths = ST.StreamPaths(_run_root(spark, "stream_lab_ingest"))
-    return ST.stream_lab_ingest(spark, _lab_feed(source_dir), paths)
+    return ST.stream_lab_ingest(spark, _lab_feed(spark, source_dir), paths)
 
 
 def stream_critical_lab_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -454,14 +464,14 @@ def stream_critical_lab_alerts(spark: SparkSession, source_dir: str) -> DataFram
     paths = ST.StreamPaths(_run_root(spark, "stream_critical_lab_alerts"))
     t = ClinicalTables(spark, source_dir)
     return ST.stream_critical_lab_alerts(
-        spark, _lab_feed(source_dir), t.lab_ranges, paths
+        spark, _lab_feed(spark, source_dir), t.lab_ranges, paths
     )
 
 
 def stream_patient_lab_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep per-patient lab roll-ups current while the lab feed streams in."""
     paths = ST.StreamPaths(_run_root(spark, "stream_patient_lab_rollup"))
-    return ST.stream_patient_lab_rollup(spark, _lab_feed(source_dir), paths)
+    return ST.stream_patient_lab_rollup(spark, _lab_feed(spark, source_dir), paths)
 
 
 def upsert_patients(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -152,18 +152,20 @@ def read_table(
     if fmt == "parquet":
         df = reader.parquet(location.path)
     elif fmt == "csv":
-        df = reader.options(header=True, escape='"', multiLine=True).csv(location.path)
+        df = spark.read.options(header=True, escape='"', multiLine=True).csv(location.path)
     elif fmt == "json":
         df = reader.option("multiLine", location.multiline).json(location.path)
     else:
         raise ValueError(f"unsupported format {location.fmt!r}")
+    # CSV columns are found by their names in the header, in whatever order they come.
+    columns = [F.col(f.name).cast(f.dataType) for f in schema] if fmt == "csv" and schema is not None else ["*"]
     if not with_ordinal:
-        return df
+        return df.select(*columns)
     if fmt == "parquet":
-        df = df.select("*", F.col("_metadata.file_path").alias(ORDINAL_FILE), F.col("_metadata.row_index").alias(ORDINAL_ROW))
+        df = df.select(*columns, F.col("_metadata.file_path").alias(ORDINAL_FILE), F.col("_metadata.row_index").alias(ORDINAL_ROW))
     else:
         df = df.select(
-            "*",
+            *columns,
             F.col("_metadata.file_path").alias(ORDINAL_FILE),
             (F.col("_metadata.file_block_start") * F.lit(1 << 20) + F.monotonically_increasing_id()).alias(ORDINAL_ROW),
         )
@@ -210,7 +212,7 @@ def file_schema(spark: SparkSession, location: TableLocation) -> T.StructType:
     return read_table(spark, location).schema
 
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
 _NUMERIC_COLUMNS = ("position", "read_depth", "allele_frequency")
 
 
@@ -260,10 +262,13 @@ class MissingColumnsError(ValueError):
 def validated_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """`read_feed`, after checking the files carry every required column; raises otherwise."""
     location = table_location(source_dir, name, fmt)
-    if fmt == "parquet":
-        missing = [c for c, ok in check_required_columns(name, file_schema(spark, location)) if not ok]
-        if missing:
-            raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
+    found = file_schema(spark, location)
+    if fmt == "csv":  # every CSV column is text until it is read with its type
+        missing = [f.name for f in RAW_SCHEMAS[name] if f.name not in found.fieldNames()]
+    else:
+        missing = [c for c, ok in check_required_columns(name, found) if not ok]
+    if missing:
+        raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
     return read_feed(spark, source_dir, name, fmt)
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinical_lake.operators.keyed_store import is_committed
+
 LANDED_MARKER_DIR = "_landed"
 
 
@@ -47,21 +49,14 @@ def file_checksums(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def land_tables(
     spark: SparkSession, sources: dict[str, str], raw_root: str
 ) -> DataFrame:
     """Copy each source table into `raw_root/<name>.parquet`, every row and value unchanged.
 
     A table counts as landed once its marker under `raw_root/_landed/<name>` is written,
-    which happens only after its copy committed. A landed table is never rewritten; an
+    which happens only after its copy committed. The marker names the source: a table
+    landed from there is never rewritten, one from elsewhere is replaced. An
     unmarked one (for instance after a stop mid-copy) is copied again from scratch, so a
     restart neither loses nor duplicates rows. Returns (dataset, row_count) per table,
     counted on the landed copy.
@@ -71,9 +66,9 @@ def land_tables(
     def land(name: str, source: str) -> None:
         target = f"{raw_root}/{name}.parquet"
         marker = f"{raw_root}/{LANDED_MARKER_DIR}/{name}"
-        if not path_exists(spark, marker):
+        if not is_committed(spark, marker) or spark.read.parquet(marker).first()["source"] != source:
             spark.read.parquet(source).write.mode("overwrite").parquet(target)
-            spark.createDataFrame([(name, target)], "dataset string, path string").write.mode("overwrite").parquet(marker)
+            spark.createDataFrame([(name, source)], "dataset string, source string").write.mode("overwrite").parquet(marker)
 
     # Feeds are independent: their copy jobs run side by side.
     with ThreadPoolExecutor(max_workers=max(1, min(len(sources), 8))) as pool:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinical_lake.operators.keyed_store import KeyedStore, path_exists
+from clinical_lake.operators.keyed_store import KeyedStore, is_committed
 from clinical_lake.operators.survivorship import non_null_count
 from clinical_lake.plans import cleaning as C
 from clinical_lake.plans import master
@@ -96,6 +96,14 @@ class FeedFiles:
     glob: str | None = None
 
 
+def table_files(spark: SparkSession, source_dir: str, name: str) -> FeedFiles:
+    """The files of the table `<name>.parquet` in `source_dir`, which is one file or a folder of files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_dir, f"{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return FeedFiles(f"{source_dir}/{name}.parquet")
+    return FeedFiles(source_dir, f"{name}.parquet")
+
+
 def lab_stream(spark: SparkSession, feed: FeedFiles, files_per_batch: int = 1) -> DataFrame:
     """The raw lab feed as a stream, oldest files first, with each row's file ordinal."""
     reader = (
@@ -228,7 +236,7 @@ def stream_patient_lab_rollup(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         best = _batch_survivors(batch)
         affected_stage = f"{paths.staging('affected')}/batch={batch_id}"
-        if not path_exists(spark, affected_stage):
+        if not is_committed(spark, affected_stage):
             # Patients of the incoming rows and of the stored rows they may replace,
             # taken before the merge and kept per batch so a replay sees the same set.
             stored = labs.read(spark)

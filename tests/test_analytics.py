@@ -25,10 +25,10 @@ def source(data_dir):
 
 
 @pytest.fixture(scope="module")
-def expected_tables(source):
+def expected_tables(spark, source):
     def load(name):
         pdf = pd.read_parquet(os.path.join(source, f"{name}.parquet"))
-        return bf.clean_feed(name, pdf.astype(object).where(pdf.notna(), None))[0]
+        return bf.clean_feed(spark, name, pdf.astype(object).where(pdf.notna(), None))[0]
 
     tables = {name: load(name) for name in (
         "site_alpha_patients", "site_beta_patients", "site_gamma_lab_results",

@@ -44,7 +44,7 @@ def test_cleaner_matches_row_by_row_rules(spark, data_dir, folder, dataset):
     got = cleaned.table.toPandas()
     pdf = pd.read_parquet(os.path.join(source, f"{dataset}.parquet"))
     pdf = pdf.astype(object).where(pdf.notna(), None)
-    expected_rows, expected_audit = bf.clean_feed(dataset, pdf)
+    expected_rows, expected_audit = bf.clean_feed(spark, dataset, pdf)
     columns = list(got.columns)
     assert _rows(got.to_dict("records"), columns) == _rows(expected_rows, columns)
     audit = cleaned.audit().collect()[0].asDict()
@@ -67,7 +67,7 @@ def test_unify_matches_row_by_row_rules(spark, data_dir):
 
     def load(name):
         pdf = pd.read_parquet(os.path.join(source, f"{name}.parquet"))
-        return bf.clean_feed(name, pdf.astype(object).where(pdf.notna(), None))[0]
+        return bf.clean_feed(spark, name, pdf.astype(object).where(pdf.notna(), None))[0]
 
     expected = bf.unify(load("site_alpha_patients"), load("site_beta_patients"))
     columns = list(got.columns)
