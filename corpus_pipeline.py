@@ -21,7 +21,7 @@ from clinical_lake.session import shared_dir
 
 # How far the mixture may go in wanting a document more than once. Documents stay single
 # here, so this only keeps wanted ones from being thinned out by chance.
-REPEAT = 1.15
+REPEAT = 1.5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
