@@ -245,11 +245,14 @@ def _shard_batches(length: int, seed: int):
     def removals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         ready: list[tuple[int, int, bytes]] = []
         held: dict[bytes, tuple[int, int]] = {}
-        shard, again = None, False
+        shard, again, size = None, False, 0
 
-        def close() -> None:
-            ready.extend((*held[p], p) for p in may_match(list(held), length, seed))
+        def close() -> int:
+            """Make the passages of the shard ready for sorting and return their bytes."""
+            parts = may_match(list(held), length, seed)
+            ready.extend((*held[p], p) for p in parts)
             held.clear()
+            return sum(map(len, parts))
 
         def deal_again() -> Iterator[tuple]:
             for p, (d, s) in held.items():
@@ -262,11 +265,12 @@ def _shard_batches(length: int, seed: int):
                 if key != shard:
                     if again:
                         yield from deal_again()
-                    close()
+                    size += close()
                     shard, again = key, False
-                    if sum(len(p) for _, _, p in ready) >= SHARD_BYTES:
+                    if size >= SHARD_BYTES:
                         yield from ((None, *found, None) for found in repeats(ready, length))
                         ready.clear()
+                        size = 0
                 if passage is None:
                     yield key, doc_id, start, stop, None
                     continue
