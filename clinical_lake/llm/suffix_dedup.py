@@ -204,23 +204,37 @@ def _reach(parts: list[bytes]) -> list[int]:
     return reach
 
 
-def may_match(found: list[bytes], length: int, seed: int) -> list[bytes]:
-    """The passages of one minimizer that can share a `length`-byte string, or that may repeat one themselves.
+def _places(text: bytes, part: bytes) -> list[int]:
+    found, at = [], text.find(part)
+    while at >= 0:
+        found.append(at)
+        at = text.find(part, at + 1)
+    return found
+
+
+def may_match(found: list[bytes], length: int, seed: int) -> Iterator[tuple[bytes, int, int]]:
+    """The passages of one minimizer that can hold a repeated `length`-byte string, and from where to where it can lie.
 
     Such a string lies around the minimizer, so what a passage shares to its left and to
-    its right with any others must add up to its length.
+    its right with any others must add up to its length. A passage that has the minimizer
+    more than once may also repeat itself and stays whole.
     """
-    alone = [p for p in found if _may_repeat_itself(p, length)]
     if len(found) < 2:
-        return alone
+        yield from ((p, 0, len(p)) for p in found if _may_repeat_itself(p, length))
+        return
     hashes, _ = _minimizers(found[0][:length], length, seed)
     at = int(hashes.argmin())
     minimizer = found[0][at : at + _k(length)]
-    places = [p.find(minimizer) for p in found]
-    right = _reach([p[i:] for p, i in zip(found, places)])
-    left = _reach([p[:i][::-1] for p, i in zip(found, places)])
-    enough = {p for p, a, b in zip(found, left, right) if a + b >= length}
-    return [p for p in found if p in enough or p.find(minimizer, p.find(minimizer) + 1) >= 0]
+    places = [_places(p, minimizer) for p in found]
+    around = [(p, i) for p, at in zip(found, places) for i in at]
+    right = iter(_reach([p[i:] for p, i in around]))
+    left = iter(_reach([p[:i][::-1] for p, i in around]))
+    for p, at in zip(found, places):
+        reach = [(i - next(left), i + next(right)) for i in at]
+        if len(reach) != 1:
+            yield p, 0, len(p)
+        elif reach[0][1] - reach[0][0] >= length:
+            yield p, *reach[0]
 
 
 def join_removals(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -249,10 +263,13 @@ def _shard_batches(length: int, seed: int):
 
         def close() -> int:
             """Make the passages of the shard ready for sorting and return their bytes."""
-            parts = may_match(list(held), length, seed)
-            ready.extend((*held[p], p) for p in parts)
+            added = 0
+            for p, a, b in may_match(list(held), length, seed):
+                doc_id, start = held[p]
+                ready.append((doc_id, start + a, p[a:b]))
+                added += b - a
             held.clear()
-            return sum(map(len, parts))
+            return added
 
         def deal_again() -> Iterator[tuple]:
             for p, (d, s) in held.items():
