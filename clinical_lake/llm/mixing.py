@@ -26,6 +26,7 @@ DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
 MAX_LABELLED = 20_000  # training documents; more add little to a linear model
 FEATURES = 1 << 14
+MAX_REPEAT = 10.0  # average copies of a scarce domain's documents
 TOLERANCE = 0.01  # residual of a domain, as a share of all tokens
 STEP = 1.5  # below 2, where gradient steps on this problem stop converging
 
@@ -88,22 +89,25 @@ def _rate(posterior: Column, steps: list[list[float]]) -> Column:
 def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, repeat: float = 1.0) -> DataFrame:
     """`members` (n_tokens, posterior, ...) with `rate`, the expected copies of each document.
 
-    `targets` are the domains' shares of all tokens. Their total is the largest for which
-    no domain has to be repeated more than `repeat` times on average. Steps go on until
-    every domain is within `TOLERANCE` of its target or the residuals stop falling, as
-    they do where no documents can meet a target.
+    `targets` are the domains' shares of all tokens. Their total is such that the domain
+    with the largest share is used `repeat` times on average, so that a scarce domain does
+    not thin out the others: it is repeated instead, at most `MAX_REPEAT` times on average,
+    and what it lacks beyond that stays missing. Steps go on until every domain is within
+    `TOLERANCE` of its target or the residuals stop falling.
     """
     totals = lambda rate: members.agg(
         *(F.coalesce(F.sum(rate * F.col("n_tokens") * F.get("posterior", F.lit(k))), F.lit(0.0)) for k in range(len(DOMAINS)))
     ).first()
     present = totals(F.lit(1.0))
-    wanted = [targets.get(d, 0.0) for d in DOMAINS]
-    total = repeat * min((have / w for have, w in zip(present, wanted) if w > 0 and have > 0), default=0.0)
+    shares = [targets.get(d, 0.0) for d in DOMAINS]
+    largest, used = max((share, have) for share, have in zip(shares, present))
+    total = repeat * used / largest if largest else 0.0
+    wanted = [min(share * total, MAX_REPEAT * have) for share, have in zip(shares, present)]
     steps: list[list[float]] = []
     error = math.inf
     while True:
         reached = totals(_rate(F.col("posterior"), steps))
-        residuals = [now - w * total for now, w in zip(reached, wanted)]
+        residuals = [now - w for now, w in zip(reached, wanted)]
         before, error = error, sum(x * x / have for x, have in zip(residuals, present) if have)
         if max(map(abs, residuals)) <= TOLERANCE * sum(present) or error > 0.99 * before:
             return members.withColumn("rate", _rate(F.col("posterior"), steps))
