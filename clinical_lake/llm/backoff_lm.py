@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clinical_lake.llm.frames import utf8_texts
 from clinical_lake.operators.materialize import materialize
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 START = 0  # stands before the first word
 

@@ -149,6 +149,13 @@ def test_backoff_scores_follow_counts_of_other_occurrences(spark):
     assert {r.doc_id: r.n_words for r in trigrams} == {1: 4, 2: 2, 3: 0, 4: 0, 5: 1}
 
 
+def test_backoff_scores_see_more_than_the_word_before(spark):
+    # Made up so that b-c and b-e are equally common, but e follows a-b only once.
+    texts = ["a b c"] * 5 + ["d b e"] * 4 + ["a b e"]
+    got = {r.doc_id: r.log_score for r in backoff_lm.backoff_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got[0] > got[9] + 0.1
+
+
 def test_mixing_reaches_targets_and_tells_domains_apart(spark):
     rng = random.Random(6)
     words = [f"word{i}" for i in range(200)]
