@@ -23,6 +23,7 @@ from clinical_lake.llm.frames import pick
 from clinical_lake.llm.labelled_pages import labelled_pages
 
 HIDDEN = frozenset("head script style template noscript svg iframe object select textarea".split())
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title html".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
@@ -47,6 +48,8 @@ class _BlockParser(HTMLParser):
         self.linked = 0
 
     def handle_starttag(self, tag: str, attrs) -> None:
+        if tag not in HEAD_PARTS:
+            self._close_head(anywhere=tag == "body")
         if tag not in INLINE:
             self._end_block()
             if tag != "br":
@@ -58,6 +61,15 @@ class _BlockParser(HTMLParser):
         self.open.append((tag, frozenset(f"name={w}" for w in words) | {f"in={tag}"}, "data-main" in named))
         self.hidden += tag in HIDDEN
 
+    def _close_head(self, anywhere: bool = False) -> None:
+        """A head without an end tag ends where something begins that cannot stand in it; `anywhere`: also inside its parts."""
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == "head":
+                self._pop_to(i)
+                return
+            if not anywhere:
+                return
+
     def _close_before(self, tag: str) -> None:
         """A paragraph ends where the next block begins, an item where its sibling begins."""
         for i in range(len(self.open) - 1, -1, -1):
@@ -81,6 +93,8 @@ class _BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self._close_head()
         if not self.hidden:
             self.text.append(data)
             if any(tag == "a" for tag, *_ in self.open):

@@ -10,8 +10,11 @@ PAGES = {
     4: "",
     5: "<article><p>" + "long " * 30_000 + "</p></article>",
     6: "<nav><a href='/'>Home</a></nav>",
+    7: "<html><head><meta charset='utf-8'><title>Name</title><style>p {}</style><body><article><p>Real text.</p></article></body></html>",
+    8: "<head><title>Name</title><article><p>Real text.</p></article>",
+    9: "<head><title>Name</title>\n<noscript><link href='x'><body><article><p>Real text.</p></article>",
 }
-TEXTS = {1: "A & B First line here. second", 2: "Real text.", 3: "", 4: "", 5: ("long " * 30_000).strip(), 6: ""}
+TEXTS = {1: "A & B First line here. second", 2: "Real text.", 3: "", 4: "", 5: ("long " * 30_000).strip(), 6: "", 7: "Real text.", 8: "Real text.", 9: "Real text."}
 
 
 def test_main_text(spark):
