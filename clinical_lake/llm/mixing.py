@@ -2,16 +2,18 @@
 
 A classifier trained on labelled documents gives each document a probability for each
 domain. Document rates (expected copies) are then fitted so that the expected tokens per
-domain match the targets: least squares under rates of at least 0, solved by projected
-gradient. Each step needs only one residual per domain, summed over all documents, so a
-document's rate follows from its own probabilities and the short list of residuals.
+domain match the targets while rates stay as close to 1 as they can: least squares under
+bounded rates. Each domain has a price; a document's rate is 1 less the prices of its
+domains, projected onto the bounds. Prices climb the dual problem in gradient steps scaled
+by its curvature. A step needs only a few sums over all documents.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -27,8 +29,9 @@ TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
 MAX_LABELLED = 20_000  # training documents; more add little to a linear model
 FEATURES = 1 << 14
 MAX_REPEAT = 10.0  # average copies of a scarce domain's documents
-TOLERANCE = 0.01  # residual of a domain, as a share of all tokens
-STEP = 1.5  # below 2, where gradient steps on this problem stop converging
+TOLERANCE = 1e-4  # error of a domain's tokens, as a share of its own target
+SLACK = 1e-3  # residual that a price of 1 leaves, as a share of the domain's own target
+MIN_STEP = 1e-3
 
 
 def domain_label(quality: Column, toxic: Column) -> Column:
@@ -76,14 +79,33 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
     return scored.select("doc_id", "source", "n_tokens", posterior.alias("posterior"))
 
 
-def _rate(posterior: Column, steps: list[list[float]]) -> Column:
-    """The rate after the given gradient steps, from 1, never below 0."""
-    if not steps:
-        return F.lit(1.0)
-    move = lambda step: F.aggregate(F.zip_with(posterior, step, lambda p, g: p * g), F.lit(0.0), lambda total, x: total + x)
-    return F.aggregate(
-        F.array(*map(F.lit, steps)), F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - move(step))
-    )
+def _dot(posterior: Column, weights: Iterable[float]) -> Column:
+    return sum((F.get(posterior, F.lit(k)) * F.lit(float(w)) for k, w in enumerate(weights)), F.lit(0.0))
+
+
+def _rate(pressure: Column) -> Column:
+    """The allowed rate closest to 1 - pressure."""
+    return F.greatest(F.lit(0.0), F.lit(1.0) - pressure)
+
+
+def _sums(members: DataFrame, prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """At these prices: the cost of all rates, the tokens per domain, and how fast these fall as prices rise."""
+    pressed = members.select("n_tokens", "posterior", _dot(F.col("posterior"), prices).alias("pressure"))
+    pressed = pressed.withColumn("rate", _rate(F.col("pressure")))
+    rate, n = F.col("rate"), F.col("n_tokens")
+    tokens = [n * F.get("posterior", F.lit(k)) for k in range(len(DOMAINS))]
+    moving = F.when(rate == 1 - F.col("pressure"), 1.0).otherwise(0.0)
+    pairs = list(combinations_with_replacement(range(len(DOMAINS)), 2))
+    found = pressed.agg(
+        F.sum(n * ((rate - 1) * (rate - 1) / 2 + rate * F.col("pressure"))),
+        *(F.sum(rate * t) for t in tokens),
+        *(F.sum(moving * tokens[i] * F.get("posterior", F.lit(j))) for i, j in pairs),
+    ).first()
+    cost, *sums = (x or 0.0 for x in found)
+    slopes = np.zeros((len(DOMAINS), len(DOMAINS)))
+    for (i, j), slope in zip(pairs, sums[len(DOMAINS) :]):
+        slopes[i, j] = slopes[j, i] = slope
+    return cost, np.array(sums[: len(DOMAINS)]), slopes
 
 
 def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, repeat: float = 1.0) -> DataFrame:
@@ -92,27 +114,35 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, repeat
     `targets` are the domains' shares of all tokens. Their total is such that the domain
     with the largest share is used `repeat` times on average, so that a scarce domain does
     not thin out the others: it is repeated instead, at most `MAX_REPEAT` times on average,
-    and what it lacks beyond that stays missing. Steps go on until every domain is within
-    `TOLERANCE` of its target or the residuals stop falling.
+    and what it lacks beyond that stays missing. A domain's residual counts relative to its
+    own target, or to the tokens it has if none are wanted. Where targets contradict each
+    other, as when clean documents look slightly toxic, the residuals are balanced.
     """
-    totals = lambda rate: members.agg(
-        *(F.coalesce(F.sum(rate * F.col("n_tokens") * F.get("posterior", F.lit(k))), F.lit(0.0)) for k in range(len(DOMAINS)))
-    ).first()
-    present = totals(F.lit(1.0))
+    _, present, slopes = found = _sums(members, np.zeros(len(DOMAINS)))
     shares = [targets.get(d, 0.0) for d in DOMAINS]
     largest, used = max((share, have) for share, have in zip(shares, present))
     total = repeat * used / largest if largest else 0.0
-    wanted = [min(share * total, MAX_REPEAT * have) for share, have in zip(shares, present)]
-    steps: list[list[float]] = []
-    error = math.inf
+    wanted = np.array([min(share * total, MAX_REPEAT * have) for share, have in zip(shares, present)])
+    scale = np.where(wanted > 0, wanted, np.maximum(present, 1.0))
+    prices = np.zeros(len(DOMAINS))
+    gain = lambda prices, cost: cost - prices @ wanted - SLACK / 2 * (scale @ prices**2)
     while True:
-        reached = totals(_rate(F.col("posterior"), steps))
-        residuals = [now - w for now, w in zip(reached, wanted)]
-        before, error = error, sum(x * x / have for x, have in zip(residuals, present) if have)
-        if max(map(abs, residuals)) <= TOLERANCE * sum(present) or error > 0.99 * before:
-            return members.withColumn("rate", _rate(F.col("posterior"), steps))
-        # Relative to the tokens that a domain has.
-        steps.append([STEP * x / have if have else 0.0 for x, have in zip(residuals, present)])
+        cost, reached, slopes = found
+        ascent = reached - wanted - SLACK * scale * prices
+        if np.all(np.abs(ascent) <= TOLERANCE * scale):
+            break
+        move = np.linalg.solve(slopes + SLACK * np.diag(scale), ascent)
+        now, length = gain(prices, cost), 1.0
+        # A full step may pass the bounds of many rates; shorten it until it pays.
+        while length > MIN_STEP:
+            found = _sums(members, prices + length * move)
+            if gain(prices + length * move, found[0]) >= now + 1e-4 * length * (ascent @ move):
+                break
+            length /= 2
+        else:  # nothing to gain beyond rounding errors
+            break
+        prices = prices + length * move
+    return members.withColumn("rate", _rate(_dot(F.col("posterior"), prices)))
 
 
 def mix_documents(

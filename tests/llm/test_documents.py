@@ -176,10 +176,25 @@ def test_mixing_reaches_targets_and_tells_domains_apart(spark):
     assert sum(right) / len(right) > 0.95
     total = sum(r.rate * r.n_tokens for r in got.values())
     share = [sum(r.rate * r.n_tokens * r.posterior[k] for r in got.values()) / total for k in range(3)]
-    assert share == pytest.approx([0.97, 0.03, 0.0], abs=0.03)
+    assert share == pytest.approx([0.97, 0.03, 0.0], abs=0.02)
+    assert share[1] == pytest.approx(0.03, rel=0.02)
+    # Other documents look slightly toxic, too, which no rates can undo; toxic ones themselves go.
+    assert share[2] * total <= 0.05 * sum(r.n_tokens * r.posterior[2] for r in got.values())
+    assert sum(got[r[0]].rate for r in rows if r[4]) <= 0.02 * sum(r[4] for r in rows)
     assert min(r.rate for r in got.values()) >= 0
 
 
+def test_scarce_domains_meet_their_own_targets(spark):
+    # Made up: 96 % clean, 3.1 % low-quality and 0.9 % toxic documents of equal length.
+    kinds = [0] * 960 + [1] * 31 + [2] * 9
+    rows = [(i, 100, [float(kind == k) for k in range(3)]) for i, kind in enumerate(kinds)]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>")
+    rates = {r.doc_id: r.rate for r in mixing.fit_rates(members).collect()}
+    used = [sum(rates[i] for i, kind in enumerate(kinds) if kind == k) for k in range(3)]
+    assert used[:2] == pytest.approx([960, 960 * 3 / 97], rel=0.005)
+    assert used[2] <= 0.005 * 9
+
+
 def test_mixing_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b", "s"), (2, None, None)], "doc_id long, text string, source string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
