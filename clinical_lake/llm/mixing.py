@@ -10,6 +10,7 @@ by its curvature. A step needs only a few sums over all documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from itertools import combinations_with_replacement
 
@@ -83,15 +84,15 @@ def _dot(posterior: Column, weights: Iterable[float]) -> Column:
     return sum((F.get(posterior, F.lit(k)) * F.lit(float(w)) for k, w in enumerate(weights)), F.lit(0.0))
 
 
-def _rate(pressure: Column) -> Column:
+def _rate(pressure: Column, most: float) -> Column:
     """The allowed rate closest to 1 - pressure."""
-    return F.greatest(F.lit(0.0), F.lit(1.0) - pressure)
+    return F.least(F.lit(float(most)), F.greatest(F.lit(0.0), F.lit(1.0) - pressure))
 
 
-def _sums(members: DataFrame, prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _sums(members: DataFrame, prices: np.ndarray, most: float) -> tuple[float, np.ndarray, np.ndarray]:
     """At these prices: the cost of all rates, the tokens per domain, and how fast these fall as prices rise."""
     pressed = members.select("n_tokens", "posterior", _dot(F.col("posterior"), prices).alias("pressure"))
-    pressed = pressed.withColumn("rate", _rate(F.col("pressure")))
+    pressed = pressed.withColumn("rate", _rate(F.col("pressure"), most))
     rate, n = F.col("rate"), F.col("n_tokens")
     tokens = [n * F.get("posterior", F.lit(k)) for k in range(len(DOMAINS))]
     moving = F.when(rate == 1 - F.col("pressure"), 1.0).otherwise(0.0)
@@ -108,21 +109,22 @@ def _sums(members: DataFrame, prices: np.ndarray) -> tuple[float, np.ndarray, np
     return cost, np.array(sums[: len(DOMAINS)]), slopes
 
 
-def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, repeat: float = 1.0) -> DataFrame:
+def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, max_copies: float = math.inf) -> DataFrame:
     """`members` (n_tokens, posterior, ...) with `rate`, the expected copies of each document.
 
     `targets` are the domains' shares of all tokens. Their total is such that the domain
-    with the largest share is used `repeat` times on average, so that a scarce domain does
-    not thin out the others: it is repeated instead, at most `MAX_REPEAT` times on average,
-    and what it lacks beyond that stays missing. A domain's residual counts relative to its
-    own target, or to the tokens it has if none are wanted. Where targets contradict each
-    other, as when clean documents look slightly toxic, the residuals are balanced.
+    with the largest share is used once on average, so that a scarce domain does not thin
+    out the others: it is repeated instead, at most `MAX_REPEAT` times on average, and what
+    it lacks beyond that stays missing. No rate exceeds `max_copies` (at least 1); with 1,
+    documents that are kept or dropped meet the targets. A domain's residual counts relative
+    to its own target, or to the tokens it has if none are wanted. Where targets contradict
+    each other, as when clean documents look slightly toxic, the residuals are balanced.
     """
-    _, present, slopes = found = _sums(members, np.zeros(len(DOMAINS)))
+    _, present, _ = found = _sums(members, np.zeros(len(DOMAINS)), max_copies)
     shares = [targets.get(d, 0.0) for d in DOMAINS]
     largest, used = max((share, have) for share, have in zip(shares, present))
-    total = repeat * used / largest if largest else 0.0
-    wanted = np.array([min(share * total, MAX_REPEAT * have) for share, have in zip(shares, present)])
+    total = used / largest if largest else 0.0
+    wanted = np.array([min(share * total, min(MAX_REPEAT, max_copies) * have) for share, have in zip(shares, present)])
     scale = np.where(wanted > 0, wanted, np.maximum(present, 1.0))
     prices = np.zeros(len(DOMAINS))
     gain = lambda prices, cost: cost - prices @ wanted - SLACK / 2 * (scale @ prices**2)
@@ -135,18 +137,18 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, repeat
         now, length = gain(prices, cost), 1.0
         # A full step may pass the bounds of many rates; shorten it until it pays.
         while length > MIN_STEP:
-            found = _sums(members, prices + length * move)
+            found = _sums(members, prices + length * move, max_copies)
             if gain(prices + length * move, found[0]) >= now + 1e-4 * length * (ascent @ move):
                 break
             length /= 2
         else:  # nothing to gain beyond rounding errors
             break
         prices = prices + length * move
-    return members.withColumn("rate", _rate(_dot(F.col("posterior"), prices)))
+    return members.withColumn("rate", _rate(_dot(F.col("posterior"), prices), max_copies))
 
 
 def mix_documents(
-    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, repeat: float = 1.0, max_labelled: int = MAX_LABELLED
+    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, max_copies: float = math.inf, max_labelled: int = MAX_LABELLED
 ) -> DataFrame:
     """(doc_id, source, n_tokens, posterior, rate, copies) for each row of `docs` (doc_id, source, text).
 
@@ -156,4 +158,4 @@ def mix_documents(
     """
     members = materialize(domain_posteriors(docs, labels, max_labelled))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return fit_rates(members, targets, repeat).withColumn("copies", F.floor(F.col("rate") + chance))
+    return fit_rates(members, targets, max_copies).withColumn("copies", F.floor(F.col("rate") + chance))

@@ -19,10 +19,6 @@ from clinical_lake.llm.sentencepiece_codec import encode_texts
 from clinical_lake.llm.simhash import near_duplicates
 from clinical_lake.session import shared_dir
 
-# How far the mixture may go in wanting a document more than once. Documents stay single
-# here, so this only keeps wanted ones from being thinned out by chance.
-REPEAT = 1.5
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, as do their hosts."""
@@ -41,8 +37,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the target mixture of domains wants at least once."""
-    mixed = mix_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), repeat=REPEAT)
+    """Documents that together meet the target mixture of domains, each kept once."""
+    mixed = mix_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), max_copies=1)
     return keep_rows(docs, mixed.where("copies > 0").select("doc_id"))
 
 

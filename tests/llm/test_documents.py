@@ -195,6 +195,17 @@ def test_scarce_domains_meet_their_own_targets(spark):
     assert used[2] <= 0.005 * 9
 
 
+def test_documents_kept_once_meet_the_targets(spark):
+    # Made up: 77 % clean, 11 % low-quality and 12 % toxic documents of equal length.
+    kinds = [0] * 770 + [1] * 110 + [2] * 120
+    rows = [(i, 100, [0.98 if kind == k else 0.01 for k in range(3)]) for i, kind in enumerate(kinds)]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>")
+    rates = {r.doc_id: r.rate for r in mixing.fit_rates(members, max_copies=1).collect()}
+    assert min(rates[i] for i in range(770)) > 0.99 and max(rates.values()) <= 1
+    used = [sum(rates[i] * p[k] for i, _, p in rows) for k in range(3)]
+    assert used[1] / sum(used) == pytest.approx(0.03, rel=0.03)
+
+
 def test_mixing_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b", "s"), (2, None, None)], "doc_id long, text string, source string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
