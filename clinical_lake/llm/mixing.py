@@ -58,21 +58,22 @@ def _featured(docs: DataFrame, *carried: str) -> DataFrame:
 def domain_posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """(doc_id, source, n_tokens, posterior) for each row of `docs`; posterior has one probability per domain.
 
-    The classifier learns from at most `max_labelled` documents of `labels` (doc_id,
-    quality, toxic), picked by a hash of their ids. Without any, all domains are alike.
+    The classifier learns from at most `max_labelled` of the documents that `labels` (doc_id,
+    quality, toxic) knows, picked by a hash of their ids. If it knows none, posteriors are null.
     """
     texts = pick(docs, "doc_id", "source", "text")
     known = pick(labels, "doc_id", "quality", "toxic").select(
         F.col("doc_id").alias("labelled_id"), domain_label(F.col("quality"), F.col("toxic")).alias("label")
     )
+    # Labels of other documents must not take up the sample.
+    known = known.where(F.col("label").isNotNull()).join(texts.select("doc_id").distinct(), F.col("labelled_id") == F.col("doc_id"), "left_semi")
     # At most `max_labelled` rows, so only their documents are read for training.
-    known = known.where(F.col("label").isNotNull()).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_labelled)
+    known = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_labelled)
     labelled = texts.join(bounded_broadcast(known), F.col("doc_id") == F.col("labelled_id"))
     training = materialize(_featured(labelled, "label").select("features", "label"))
     featured = _featured(texts, "doc_id", "source")
     if training.isEmpty():
-        posterior = F.array(*(F.lit(1 / len(DOMAINS)) for _ in DOMAINS))
-        return featured.select("doc_id", "source", "n_tokens", posterior.alias("posterior"))
+        return featured.select("doc_id", "source", "n_tokens", F.lit(None).cast("array<double>").alias("posterior"))
     learner = LogisticRegression(family="multinomial", regParam=0.002, maxIter=40, standardization=False)
     scored = learner.fit(training).transform(featured)
     classes = vector_to_array("probability")
@@ -81,7 +82,8 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
 
 
 def _dot(posterior: Column, weights: Iterable[float]) -> Column:
-    return sum((F.get(posterior, F.lit(k)) * F.lit(float(w)) for k, w in enumerate(weights)), F.lit(0.0))
+    """The weights' average under a posterior; 0 if that is null."""
+    return F.coalesce(sum((F.get(posterior, F.lit(k)) * F.lit(float(w)) for k, w in enumerate(weights)), F.lit(0.0)), F.lit(0.0))
 
 
 def _rate(pressure: Column, most: float) -> Column:
@@ -154,7 +156,8 @@ def mix_documents(
 
     copies is the rate rounded up or down by a hash of the id, so that it equals the rate
     on average and is the same in every run. Repeated rows are weighted one by one. A null
-    or empty text has no tokens and the rate of its posterior.
+    or empty text has no tokens and the rate of its posterior. Without labels for any of
+    the documents nothing is known of their domains, and each has rate 1.
     """
     members = materialize(domain_posteriors(docs, labels, max_labelled))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / F.lit(float(1 << 30))

@@ -213,6 +213,18 @@ def test_mixing_without_labels_or_documents(spark):
     assert mixing.mix_documents(docs.limit(0), none).count() == 0
 
 
+def test_labels_of_other_documents_do_not_count(spark):
+    # Made-up documents of two kinds.
+    docs = spark.createDataFrame([(i, ("good text " if i % 2 else "bad junk ") * 9, "s") for i in range(60)], "doc_id long, text string, source string")
+    others = [(i, 1, 0) for i in range(1000, 3000)]
+    kind = "doc_id long, quality int, toxic int"
+    unknown = mixing.mix_documents(docs, spark.createDataFrame(others, kind)).collect()
+    assert [(r.rate, r.copies) for r in unknown] == [(1.0, 1)] * 60
+    labels = spark.createDataFrame([*others, *((i, i % 2, 0) for i in range(40))], kind)
+    for r in mixing.mix_documents(docs, labels, max_labelled=30).collect():
+        assert r.posterior[0 if r.doc_id % 2 else 1] > 0.8
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     for operator in (exact_dedup.exact_duplicates, simhash.near_duplicates, host_quality.judge_documents, sentencepiece_codec.encode_texts, token_counts.token_counts, backoff_lm.backoff_scores):
