@@ -22,7 +22,6 @@ from clinical_lake.operators.materialize import materialize
 SLOTS = 4
 MAX_KICKS = 200
 MAX_LIVE = 500_000
-DIGESTS = pa.schema([("doc_id", pa.int64()), ("digest", pa.binary())])
 GROUPS = pa.schema([("digest", pa.binary()), ("keep_id", pa.int64()), ("group_size", pa.int64())])
 
 
@@ -108,7 +107,8 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # bytes.lower() changes A-Z only.
         digests = [hashlib.sha256(text.as_py().lower()).digest() for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary())], schema=DIGESTS)
+        others = [name for name in batch.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(digests, pa.binary())], names=[*others, "digest"])
 
 
 def fold(rows: Iterator[tuple], max_live: int) -> Iterator[list]:
@@ -139,17 +139,17 @@ def _fold_batches(max_live: int):
     return run
 
 
-def exact_duplicates(docs: DataFrame, max_live: int = MAX_LIVE) -> DataFrame:
+def exact_duplicates(docs: DataFrame, max_live: int = MAX_LIVE, keyed: bool = False) -> DataFrame:
     """For each row of `docs` (doc_id, text) the document that stays for its text.
 
     Texts are equal when identical after lower-casing A-Z; a null text is empty. Of equal
     texts the largest doc_id stays. Returns doc_id, keep_id, group_size (rows with the
     text), kept and text_sha256 (of the lower-cased text). Rows repeated under one id
     count one by one in group_size and have the same verdict. A null id stays only if all
-    ids of its text are null.
+    ids of its text are null. `keyed` adds text_key, for rows that share an id.
     """
     kind = "digest binary, keep_id long, group_size long"
-    digests = materialize(utf8_texts(docs).mapInArrow(_digest, "doc_id long, digest binary"))
+    digests = materialize(utf8_texts(docs, keyed).mapInArrow(_digest, f"doc_id long, {'text_key binary, ' if keyed else ''}digest binary"))
     rows = digests.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     partial = rows.mapInArrow(_fold_batches(max_live), kind)
     by_digest = partial.repartition("digest").sortWithinPartitions("digest")
@@ -160,4 +160,5 @@ def exact_duplicates(docs: DataFrame, max_live: int = MAX_LIVE) -> DataFrame:
         "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        *(["text_key"] if keyed else []),
     )

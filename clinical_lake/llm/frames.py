@@ -15,10 +15,16 @@ def pick(df: DataFrame, *names: str) -> DataFrame:
     return by_position.select(*(F.col(f"c{df.columns.index(n)}").alias(n) for n in names))
 
 
-def utf8_texts(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with the text as UTF-8 bytes; a null text is empty."""
+def text_key(text: Column) -> Column:
+    """Digest that tells apart the texts of rows that share an id or have none; a null text is empty."""
+    return F.unhex(F.md5(F.coalesce(text.cast("binary"), F.lit(b""))))
+
+
+def utf8_texts(docs: DataFrame, keyed: bool = False) -> DataFrame:
+    """(doc_id, text), and text_key if `keyed`, with the text as UTF-8 bytes; a null text is empty."""
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return pick(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), text.alias("text"))
+    keys = [text_key(F.col("text")).alias("text_key")] if keyed else []
+    return pick(docs, "doc_id", "text").select(F.col("doc_id").cast("long"), text.alias("text"), *keys)
 
 
 def bind(value: Column, body) -> Column:
@@ -43,7 +49,8 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def keep_rows(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """The rows of `docs`, columns unchanged, whose id is in the one-column frame `doc_ids`; null matches null."""
-    kept = doc_ids.toDF("__kept_doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["__kept_doc_id"]), "left_semi")
+def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of `docs`, columns unchanged, that `rows` (text_key and columns of `docs`) lists; null matches null."""
+    kept = rows.toDF(*(f"__kept_{c}" for c in rows.columns))
+    value = lambda c: text_key(docs["text"]) if c == "text_key" else docs[c]
+    return docs.join(kept, [value(c).eqNullSafe(kept[f"__kept_{c}"]) for c in rows.columns], "left_semi")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinical_lake.llm.frames import bind, pick
+from clinical_lake.llm.frames import bind, pick, text_key
 from clinical_lake.operators.lookup import checked_broadcast
 from clinical_lake.operators.materialize import materialize
 
@@ -53,9 +53,10 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     return F.when(F.size(words) <= window, F.lit(0)).otherwise(bind(bind(hashed(words), of_window), count))
 
 
-def measures(docs: DataFrame) -> DataFrame:
+def measures(docs: DataFrame, keyed: bool = False) -> DataFrame:
     """doc_id, source and the measures of each row of `docs` (doc_id, text, source); a null text has no words."""
     text = F.coalesce(F.col("text"), F.lit(""))
+    keys = [text_key(F.col("text")).alias("text_key")] if keyed else []
     of_words = bind(
         F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
         lambda w: F.struct(
@@ -69,8 +70,8 @@ def measures(docs: DataFrame) -> DataFrame:
     symbols = (F.length(text) - F.length(F.regexp_replace(text, SYMBOL, ""))).cast("long")
     return (
         pick(docs, "doc_id", "text", "source")
-        .select("doc_id", "source", of_words.alias("words"), of_lines.alias("lines"), symbols.alias("n_symbols"))
-        .select("doc_id", "source", "words.*", "n_symbols", "lines.*")
+        .select("doc_id", "source", *keys, of_words.alias("words"), of_lines.alias("lines"), symbols.alias("n_symbols"))
+        .select("doc_id", "source", *(["text_key"] if keyed else []), "words.*", "n_symbols", "lines.*")
     )
 
 
@@ -112,13 +113,14 @@ def host_verdicts(failures: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE)
     return hosts.withColumn("failure_rate", rate).withColumn("host_rejected", rate > max_rate)
 
 
-def judge_documents(docs: DataFrame, max_host_failure_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
+def judge_documents(docs: DataFrame, max_host_failure_rate: float = MAX_HOST_FAILURE_RATE, keyed: bool = False) -> DataFrame:
     """Measures and verdict for each row of `docs` (doc_id, text, source).
 
     kept is false if the document fails a rule itself or its host's shrunk failure rate is
-    above `max_host_failure_rate`. Repeated rows are judged and counted one by one.
+    above `max_host_failure_rate`. Repeated rows are judged and counted one by one. `keyed`
+    adds text_key, for rows that share an id.
     """
-    judged = materialize(with_failures(measures(docs)))
+    judged = materialize(with_failures(measures(docs, keyed)))
     hosts = checked_broadcast(host_verdicts(judged, max_host_failure_rate).select("host", "failure_rate", "host_rejected"))
     return (
         judged.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left")

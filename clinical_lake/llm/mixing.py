@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinical_lake.llm.frames import bind, pick
+from clinical_lake.llm.frames import bind, pick, text_key
 from clinical_lake.operators.lookup import bounded_broadcast
 from clinical_lake.operators.materialize import materialize
 
@@ -56,7 +56,7 @@ def _featured(docs: DataFrame, *carried: str) -> DataFrame:
 
 
 def domain_posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """(doc_id, source, n_tokens, posterior) for each row of `docs`; posterior has one probability per domain.
+    """(doc_id, source, text_key, n_tokens, posterior) for each row of `docs`; posterior has one probability per domain.
 
     The classifier learns from at most `max_labelled` of the documents that `labels` (doc_id,
     quality, toxic) knows, picked by a hash of their ids. If it knows none, posteriors are null.
@@ -71,14 +71,14 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
     known = known.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_labelled)
     labelled = texts.join(bounded_broadcast(known), F.col("doc_id") == F.col("labelled_id"))
     training = materialize(_featured(labelled, "label").select("features", "label"))
-    featured = _featured(texts, "doc_id", "source")
+    featured = _featured(texts.withColumn("text_key", text_key(F.col("text"))), "doc_id", "source", "text_key")
     if training.isEmpty():
-        return featured.select("doc_id", "source", "n_tokens", F.lit(None).cast("array<double>").alias("posterior"))
+        return featured.select("doc_id", "source", "text_key", "n_tokens", F.lit(None).cast("array<double>").alias("posterior"))
     learner = LogisticRegression(family="multinomial", regParam=0.002, maxIter=40, standardization=False)
     scored = learner.fit(training).transform(featured)
     classes = vector_to_array("probability")
     posterior = bind(classes, lambda p: F.array(*(F.coalesce(F.get(p, F.lit(i)), F.lit(0.0)) for i in range(len(DOMAINS)))))
-    return scored.select("doc_id", "source", "n_tokens", posterior.alias("posterior"))
+    return scored.select("doc_id", "source", "text_key", "n_tokens", posterior.alias("posterior"))
 
 
 def _dot(posterior: Column, weights: Iterable[float]) -> Column:
@@ -150,15 +150,17 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, max_co
 
 
 def mix_documents(
-    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, max_copies: float = math.inf, max_labelled: int = MAX_LABELLED
+    docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, max_copies: float = math.inf, max_labelled: int = MAX_LABELLED, keyed: bool = False
 ) -> DataFrame:
     """(doc_id, source, n_tokens, posterior, rate, copies) for each row of `docs` (doc_id, source, text).
 
-    copies is the rate rounded up or down by a hash of the id, so that it equals the rate
+    copies is the rate rounded up or down by a hash of id and text, so that it equals the rate
     on average and is the same in every run. Repeated rows are weighted one by one. A null
     or empty text has no tokens and the rate of its posterior. Without labels for any of
-    the documents nothing is known of their domains, and each has rate 1.
+    the documents nothing is known of their domains, and each has rate 1. `keyed` adds text_key, for rows
+    that share an id.
     """
     members = materialize(domain_posteriors(docs, labels, max_labelled))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return fit_rates(members, targets, max_copies).withColumn("copies", F.floor(F.col("rate") + chance))
+    chance = F.pmod(F.xxhash64("doc_id", "text_key", F.lit("mix")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    mixed = fit_rates(members, targets, max_copies).withColumn("copies", F.floor(F.col("rate") + chance))
+    return mixed if keyed else mixed.drop("text_key")

@@ -29,7 +29,6 @@ POSITIONS = tuple(c for half in (range(4), range(4, 8)) for c in combinations(ha
 SPLIT_ABOVE = 2_000
 HASHES_AT_ONCE = 1 << 18
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-FINGERPRINTS = pa.schema([("doc_id", pa.int64()), ("simhash", pa.int64())])
 
 
 def simhash(text: bytes, words_per_shingle: int = 3) -> int:
@@ -57,14 +56,15 @@ def _fingerprint(words_per_shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.array([simhash(t.as_py(), words_per_shingle) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marks.view(np.int64))], schema=FINGERPRINTS)
+            others = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(marks.view(np.int64))], names=[*others, "simhash"])
 
     return run
 
 
-def fingerprints(docs: DataFrame, words_per_shingle: int = 3) -> DataFrame:
+def fingerprints(docs: DataFrame, words_per_shingle: int = 3, keyed: bool = False) -> DataFrame:
     """(doc_id, simhash) for each row of `docs`; the fingerprint is a signed long with the same bits."""
-    return utf8_texts(docs).mapInArrow(_fingerprint(words_per_shingle), "doc_id long, simhash long")
+    return utf8_texts(docs, keyed).mapInArrow(_fingerprint(words_per_shingle), f"doc_id long, {'text_key binary, ' if keyed else ''}simhash long")
 
 
 class _Forest:
@@ -155,26 +155,31 @@ def _byte(position: int):
     return F.shiftrightunsigned("simhash", 8 * position).bitwiseAND(F.lit(255))
 
 
-def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3, keyed: bool = False) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row of `docs` (doc_id, text).
 
     Fingerprints with at most `max_bits` (0 to 3) differing bits are linked; component_id
     is the smallest doc_id reachable over links. A null text is empty, and texts without
     words share the fingerprint zero. Repeated rows get the same component. A null id
-    belongs to the component of its fingerprint, which is null if no id is known.
+    belongs to the component of its fingerprint, which is null if no id is known. `keyed`
+    adds text_key, for rows that share an id, and component_mark, the smallest fingerprint of
+    the component, which tells components apart that share their smallest id.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("the index guarantees shared bytes for 0 to 3 differing bits")
-    marks = materialize(fingerprints(docs, words_per_shingle))
-    distinct = materialize(marks.groupBy("simhash").agg(F.min("doc_id").alias("node")))
+    marks = materialize(fingerprints(docs, words_per_shingle, keyed))
+    distinct = materialize(marks.groupBy("simhash").agg(F.min("doc_id").alias("smallest_id")))
     keys = [
         sum((_byte(p) * F.lit(1 << 8 * i) for i, p in enumerate(c)), F.lit(n << 24)).cast("long")
         for n, c in enumerate(POSITIONS)
     ]
-    listed = distinct.where(F.col("node").isNotNull()).select(F.explode(F.array(*keys)).alias("list"), "simhash", "node")
+    listed = distinct.select(F.explode(F.array(*keys)).alias("list"), "simhash", F.col("simhash").alias("node"))
     links = listed.repartition("list").sortWithinPartitions("list").mapInArrow(_link_batches(max_bits), "a long, b long")
     reached = materialize(connected_components(links, "a", "b"))
-    named = distinct.join(reached, "node", "left").select("simhash", F.coalesce("component", "node").alias("component_id"))
+    linked = distinct.join(reached, F.col("simhash") == F.col("node"), "left")
+    linked = materialize(linked.select("simhash", "smallest_id", F.coalesce("component", "simhash").alias("component_mark")))
+    ids = materialize(linked.groupBy("component_mark").agg(F.min("smallest_id").alias("component_id")))
+    named = linked.join(ids, "component_mark").select("simhash", "component_id", "component_mark")
     return marks.join(materialize(named), "simhash").select(
-        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id", *(["text_key", "component_mark"] if keyed else [])
     )

@@ -1,7 +1,8 @@
 """Prepares a training corpus from raw documents, one operator per stage.
 
 Each stage works on everything that the stage before it kept. All but the last return
-documents with their columns unchanged; the last returns their token ids.
+documents with their columns unchanged; the last returns their token ids. A document is known
+by its id and text together, as ids may be missing or shared.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinical_lake.llm.exact_dedup import exact_duplicates
-from clinical_lake.llm.frames import keep_rows
+from clinical_lake.llm.frames import keep_rows, text_key
 from clinical_lake.llm.host_quality import judge_documents
 from clinical_lake.llm.mixing import mix_documents
 from clinical_lake.llm.sentencepiece_codec import encode_texts
@@ -22,24 +23,29 @@ from clinical_lake.session import shared_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, as do their hosts."""
-    return keep_rows(docs, judge_documents(docs).where("kept").select("doc_id"))
+    return keep_rows(docs, judge_documents(docs, keyed=True).where("kept").select("doc_id", "source", "text_key").distinct())
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text; a row repeated under one id stays once."""
-    return keep_rows(docs, exact_duplicates(docs).where("kept").select("doc_id")).dropDuplicates(["doc_id"])
+    kept = exact_duplicates(docs, keyed=True).where("kept")
+    # One spelling of each text, should an id have it in upper and lower case.
+    kept = kept.groupBy("doc_id", "text_sha256").agg(F.min("text_key").alias("text_key")).select("doc_id", "text_key")
+    rows = keep_rows(docs, kept).withColumn("__text_key", text_key(F.col("text")))
+    return rows.dropDuplicates(["doc_id", "__text_key"]).drop("__text_key")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    return keep_rows(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    groups = near_duplicates(docs, keyed=True).groupBy("component_mark").agg(first)
+    return keep_rows(docs, groups.select("first.doc_id", "first.text_key"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that together meet the target mixture of domains, each kept once."""
-    mixed = mix_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), max_copies=1)
-    return keep_rows(docs, mixed.where("copies > 0").select("doc_id"))
+    mixed = mix_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), max_copies=1, keyed=True)
+    return keep_rows(docs, mixed.where("copies > 0").select("doc_id", "text_key"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,19 @@ def test_clean_documents_stay_once_and_others_go(spark, corpus):
     assert not set(kept) & set(range(20))
 
 
+def test_rows_without_an_id_of_their_own_stay(spark, tmp_path):
+    """Made-up documents without labels: a third have no id, a third share one, and each text counts."""
+    rng = random.Random(5)
+    prose = [" ".join(rng.choices(WORDS, k=200)) for _ in range(60)]
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else 100 + i, text, "s") for i, text in enumerate(prose)]
+    # Junk without an id, a copy, and a near copy with a smaller id than the shared one.
+    odd = [(None, "too short", "s"), rows[0], (3, prose[1] + " x", "s")]
+    spark.createDataFrame([*rows, *odd], "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = [r.decoded for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sorted(kept) == sorted([prose[0], prose[1] + " x", *prose[2:]])
+
+
 def test_stages_keep_the_columns(spark, corpus):
     docs = spark.read.parquet(f"{corpus[0]}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
