@@ -1,6 +1,6 @@
 """The corpus operators applied to whole tables, one function of (spark, sf_dir) per operator.
 
-`sf_dir` holds `documents.parquet`, `pages.parquet` and `labels.parquet`.
+`sf_dir` holds `documents.parquet`, `pages.parquet`, `labels.parquet` and `embeddings.parquet`.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from clinical_lake.llm import (
     suffix_dedup,
     url_filter,
 )
+from clinical_lake.llm import collocations as phrases
 from clinical_lake.llm import token_counts as tokens
+from clinical_lake.llm import vector_search
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -82,3 +84,13 @@ def sentencepiece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each document should occur for the corpus to meet its target mixture."""
     return mixing.mix_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector."""
+    return vector_search.top_k(_table(spark, sf_dir, "embeddings"), lambda vec_id: vec_id % 50 == 0, k=5, scale=256.0)
