@@ -311,5 +311,6 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000) -> DataFram
     lowest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best"))
     scored = lowest.select("lang", "phrase", "a", "best.l", "best.r", "best.score")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    ranked = scored.withColumn("rank", rank.cast("long")).where(F.col("rank") <= most)
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    # Compared as it is, so that every task passes on its best phrases only.
+    ranked = scored.withColumn("rank", rank).where(F.col("rank") <= most)
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
