@@ -134,11 +134,8 @@ def _patients(dataset: str, flat: DataFrame, sex: Column) -> Cleaned:
     return Cleaned(dataset, "patient_id", columns, survivors, survivors.select(*columns))
 
 
-def clean_alpha_patients(raw: DataFrame) -> Cleaned:
-    """Site Alpha: flat rows; sex is 'M' or 'F' only when exactly so."""
-    dataset = "site_alpha_patients"
-    df = prepare_text(raw, dataset)
-    flat = df.select(
+def _alpha_rows(raw: DataFrame) -> DataFrame:
+    return prepare_text(raw, "site_alpha_patients").select(
         "patient_id",
         "first_name",
         "last_name",
@@ -153,8 +150,12 @@ def clean_alpha_patients(raw: DataFrame) -> Cleaned:
         *ORDINAL_COLUMNS,
         FIXES,
     )
+
+
+def clean_alpha_patients(raw: DataFrame) -> Cleaned:
+    """Site Alpha: flat rows; sex is 'M' or 'F' only when exactly so."""
     sex = F.when(F.col("sex").isin("M", "F"), F.col("sex")).otherwise(F.lit("U"))
-    return _patients(dataset, flat, sex)
+    return _patients("site_alpha_patients", _alpha_rows(raw), sex)
 
 
 def flatten_beta_patients(raw: DataFrame) -> DataFrame:
@@ -175,19 +176,26 @@ def flatten_beta_patients(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_beta_patients(raw: DataFrame) -> Cleaned:
-    """Site Beta: nested rows; dashed encounter dates are day-first; sex from 'male'/'female'."""
-    dataset = "site_beta_patients"
-    df = prepare_text(flatten_beta_patients(raw), dataset)
-    flat = df.withColumns(
+def _beta_rows(raw: DataFrame) -> DataFrame:
+    return prepare_text(flatten_beta_patients(raw), "site_beta_patients").withColumns(
         {
             "admission_date": parse_date(F.col("admission_date"), DASH_DAY_FIRST),
             "discharge_date": parse_date(F.col("discharge_date"), DASH_DAY_FIRST),
         }
     )
+
+
+def patient_visits(raw_alpha: DataFrame, raw_beta: DataFrame) -> DataFrame:
+    """Cleaned (patient_id, admission_date, discharge_date) of every record that either site sent."""
+    columns = ["patient_id", "admission_date", "discharge_date"]
+    return _alpha_rows(raw_alpha).select(*columns).unionByName(_beta_rows(raw_beta).select(*columns))
+
+
+def clean_beta_patients(raw: DataFrame) -> Cleaned:
+    """Site Beta: nested rows; dashed encounter dates are day-first; sex from 'male'/'female'."""
     lowered = F.lower(F.col("sex"))
     sex = F.when(lowered == "male", F.lit("M")).when(lowered == "female", F.lit("F")).otherwise(F.lit("U"))
-    return _patients(dataset, flat, sex)
+    return _patients("site_beta_patients", _beta_rows(raw), sex)
 
 
 LAB_COLUMNS = [

@@ -34,8 +34,10 @@ REFINED_TABLES = (
 
 def land_raw(spark: SparkSession, source_dir: str, zones: L.LakeZones) -> DataFrame:
     """Land the seven feeds into the raw zone; already landed feeds are skipped."""
-    sources = {name: S.table_location(source_dir, name).path for name in S.FEEDS}
-    return FS.land_tables(spark, sources, zones.raw)
+    found = {name: S.find_table(spark, source_dir, name) for name in S.FEEDS}
+    # Parquet keeps every column it has; text formats get their types from the declared schema.
+    read = lambda name, at: S.read_table(spark, at, None if at.fmt == "parquet" else S.RAW_SCHEMAS[name])
+    return FS.land_tables(spark, {name: (at.path, read(name, at)) for name, at in found.items()}, zones.raw)
 
 
 def write_manifest(spark: SparkSession, zone_root: str, processing_timestamp: dt.datetime) -> DataFrame:

@@ -19,7 +19,7 @@ class ClinicalTables:
     bundle) that later queries compose.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", reuse: bool = False) -> None:
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str | None = None, reuse: bool = False) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt

@@ -14,7 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinical_lake.plans import charts, coding, master, profiling, risk, stats
+from clinical_lake.operators.materialize import materialize
+from clinical_lake.plans import charts, coding, courses, ingest, master, profiling, risk, stats
 from clinical_lake.plans import cleaning as C
 from clinical_lake.plans import lake as L
 from clinical_lake.plans import identity as ID
@@ -263,6 +264,48 @@ def patient_risk_flags(spark: SparkSession, source_dir: str, as_of: dt.datetime
     )
 
 
+# Courses of care
+
+
+def medication_lab_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How key lab values differ shortly before and after patients start each drug."""
+    t = ClinicalTables(spark, source_dir)
+    return courses.medication_lab_response(t.medications, t.labs)
+
+
+def critical_result_follow_up(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether and how soon each critical lab result was followed by another test."""
+    t = _shared(spark, source_dir, "labs")
+    return courses.critical_result_follow_up(t.labs, t.lab_ranges)
+
+
+def medication_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active medication orders of a patient that run at the same time."""
+    return courses.medication_overlap(_shared(spark, source_dir, "medications").medications)
+
+
+def care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each patient's records of all clinical feeds, grouped into episodes of care."""
+    t = ClinicalTables(spark, source_dir)
+    return courses.care_episodes(
+        {
+            "lab_count": (t.labs, "collection_date"),
+            "diagnosis_count": (t.diagnoses, "diagnosis_date"),
+            "medication_count": (t.medications, "start_date"),
+            "variant_count": (t.variants, "sample_date"),
+            "note_count": (t.notes, "note_date"),
+        }
+    )
+
+
+def readmission_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days between each discharge and the patient's next admission at either site."""
+    t = ClinicalTables(spark, source_dir)
+    # Stored first: Spark would push filters on parsed dates down into the cleaning and repeat it many times.
+    visits = materialize(C.patient_visits(t.raw("site_alpha_patients"), t.raw("site_beta_patients")))
+    return courses.readmission_intervals(visits)
+
+
 # Chart tables
 
 
@@ -309,7 +352,7 @@ def normalize_note_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for name in S.FEEDS:
-        schema = S.file_schema(spark, S.table_location(source_dir, name))
+        schema = S.file_schema(spark, S.find_table(spark, source_dir, name))
         rows.extend((name, column, present) for column, present in S.check_required_columns(name, schema))
     return spark.createDataFrame(rows, "dataset string, column_name string, present boolean")
 
@@ -317,12 +360,17 @@ def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
 def schema_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for name in S.FEEDS + S.LOOKUPS:
-        rows.extend(profiling.schema_rows(name, S.file_schema(spark, S.table_location(source_dir, name))))
+        rows.extend(profiling.schema_rows(name, S.file_schema(spark, S.find_table(spark, source_dir, name))))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
+def source_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every table of a source folder, whatever formats it mixes, and count the cells of each column."""
+    return ingest.reconcile_sources(spark, source_dir)
+
+
 def file_checksums(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = [S.table_location(source_dir, name).path for name in S.FEEDS + S.LOOKUPS]
+    paths = [S.find_table(spark, source_dir, name).path for name in S.FEEDS + S.LOOKUPS]
     return FS.file_checksums(spark, paths)
 
 

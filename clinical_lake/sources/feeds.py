@@ -7,7 +7,7 @@ of the row in its file) is what "earliest row" means when survivorship breaks ti
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +121,8 @@ class TableLocation:
     """Where one table lives: a directory of files, or one file, in a given format.
 
     JSON is read as JSON Lines (one record per line, splittable) unless `multiline` says
-    each file is one document, such as an array of records.
+    each file is one document: an array of records, or for a lookup one object with an
+    entry per key.
     """
 
     path: str
@@ -186,14 +187,18 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores, F.col(ORDINAL_FILE), F.col(ORDINAL_ROW))
 
 
-def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """A raw feed with its declared schema and row ordinal."""
-    return read_table(spark, table_location(source_dir, name, fmt), RAW_SCHEMAS[name], with_ordinal=True)
+def read_feed(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """A raw feed with its declared schema and row ordinal, in the format it is found in."""
+    return read_table(spark, find_table(spark, source_dir, name, fmt), RAW_SCHEMAS[name], with_ordinal=True)
 
 
-def read_lookup(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_lookup(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """A lookup table with its declared schema and row ordinal (lookups keep file order)."""
-    return read_table(spark, table_location(source_dir, name, fmt), LOOKUP_SCHEMAS[name], with_ordinal=True)
+    location, schema = find_table(spark, source_dir, name, fmt), LOOKUP_SCHEMAS[name]
+    if _is_keyed_object(spark, location):
+        entries = read_keyed_json_lookup(spark, location.path, T.StructType(schema.fields[1:]), schema.fields[0].name)
+        return ensure_ordinal(entries)
+    return read_table(spark, location, schema, with_ordinal=True)
 
 
 def ensure_ordinal(df: DataFrame) -> DataFrame:
@@ -259,44 +264,76 @@ class MissingColumnsError(ValueError):
     """A raw feed lacks columns its cleaner requires."""
 
 
-def validated_feed(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def validated_feed(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> DataFrame:
     """`read_feed`, after checking the files carry every required column; raises otherwise."""
-    location = table_location(source_dir, name, fmt)
+    location = find_table(spark, source_dir, name, fmt)
     found = file_schema(spark, location)
-    if fmt == "csv":  # every CSV column is text until it is read with its type
+    if location.fmt == "csv":  # every CSV column is text until it is read with its type
         missing = [f.name for f in RAW_SCHEMAS[name] if f.name not in found.fieldNames()]
     else:
         missing = [c for c, ok in check_required_columns(name, found) if not ok]
     if missing:
         raise MissingColumnsError(f"{name} lacks required columns: {', '.join(missing)}")
-    return read_feed(spark, source_dir, name, fmt)
+    return read_table(spark, location, RAW_SCHEMAS[name], with_ordinal=True)
 
 
 SUPPORTED_FORMATS = ("csv", "json", "parquet")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system of a path and the path as that system knows it; works for any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def _first_character(spark: SparkSession, path: str) -> str:
+    """First character that is not white space, of a file or of the first file in a folder."""
+    files, place = _file_system(spark, path)
+    if files.getFileStatus(place).isDirectory():
+        inside = sorted((f.getPath() for f in files.listStatus(place)), key=lambda p: p.getName())
+        place = next((p for p in inside if not p.getName().startswith(("_", "."))), None)
+    if place is None:
+        return ""
+    stream = files.open(place)
+    try:
+        while (byte := stream.read()) >= 0:
+            if not chr(byte).isspace():
+                return chr(byte)
+        return ""
+    finally:
+        stream.close()
+
+
 def discover_tables(spark: SparkSession, directory: str) -> dict[str, TableLocation]:
     """The CSV, JSON and Parquet tables directly inside `directory`, keyed by file stem.
 
-    Suffixes match in any case; other files are skipped. When two files share a stem the
-    last path in sorted order wins. Only file names are listed (through Spark's binary
-    file source, contents unread), so the listing works on any file system Spark reads.
+    A table is a file, or a folder of files, named `<table>.<format>`; suffixes match in any
+    case and everything else is skipped. When two share a stem the last name in sorted order
+    wins. Only the names in `directory` itself are listed, not the files of its folders.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
-        .load(directory)
-        .select(F.col("path"))
-    )
+    files, place = _file_system(spark, directory)
     found: dict[str, TableLocation] = {}
-    for (path,) in sorted(listing.collect()):
-        name = path.rstrip("/").split("/")[-1]
-        stem, _, suffix = name.rpartition(".")
+    for path in sorted(status.getPath().toString() for status in files.listStatus(place)):
+        stem, _, suffix = path.rpartition("/")[2].rpartition(".")
         if stem and suffix.lower() in SUPPORTED_FORMATS:
             found[stem] = TableLocation(path, suffix.lower())
     return found
 
 
+def find_table(spark: SparkSession, source_dir: str, name: str, fmt: str | None = None) -> TableLocation:
+    """Where a table of `source_dir` lies and how to read it, in `fmt` or whatever format it has."""
+    location = table_location(source_dir, name, fmt) if fmt else discover_tables(spark, source_dir).get(name)
+    if location is None:
+        raise FileNotFoundError(f"{source_dir} has no table {name} in any of the formats {', '.join(SUPPORTED_FORMATS)}")
+    if location.fmt == "json":
+        return replace(location, multiline=_first_character(spark, location.path) == "[")
+    return location
+
+
+def _is_keyed_object(spark: SparkSession, location: TableLocation) -> bool:
+    return location.fmt == "json" and not location.multiline and _first_character(spark, location.path) == "{"
+
+
 def read_keyed_json_lookup(
     spark: SparkSession, path: str, value_schema: T.StructType, key_name: str
 ) -> DataFrame:

@@ -50,9 +50,9 @@ def file_checksums(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def land_tables(
-    spark: SparkSession, sources: dict[str, str], raw_root: str
+    spark: SparkSession, sources: dict[str, tuple[str, DataFrame]], raw_root: str
 ) -> DataFrame:
-    """Copy each source table into `raw_root/<name>.parquet`, every row and value unchanged.
+    """Copy each source table, given with the path it comes from, into `raw_root/<name>.parquet`, every row and value unchanged.
 
     A table counts as landed once its marker under `raw_root/_landed/<name>` is written,
     which happens only after its copy committed. The marker names the source: a table
@@ -63,16 +63,16 @@ def land_tables(
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    def land(name: str, source: str) -> None:
+    def land(name: str, source: str, table: DataFrame) -> None:
         target = f"{raw_root}/{name}.parquet"
         marker = f"{raw_root}/{LANDED_MARKER_DIR}/{name}"
         if not is_committed(spark, marker) or spark.read.parquet(marker).first()["source"] != source:
-            spark.read.parquet(source).write.mode("overwrite").parquet(target)
+            table.write.mode("overwrite").parquet(target)
             spark.createDataFrame([(name, source)], "dataset string, source string").write.mode("overwrite").parquet(marker)
 
     # Feeds are independent: their copy jobs run side by side.
     with ThreadPoolExecutor(max_workers=max(1, min(len(sources), 8))) as pool:
-        for f in [pool.submit(land, name, source) for name, source in sources.items()]:
+        for f in [pool.submit(land, name, *source) for name, source in sources.items()]:
             f.result()
     counts = [
         spark.read.parquet(f"{raw_root}/{name}.parquet").select(F.lit(name).alias("dataset"))
