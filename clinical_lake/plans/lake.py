@@ -1,9 +1,10 @@
 """Jobs that write the lake: refined tables, audits, reports, analytics and manifests.
 
-Zones live under one lake root: `raw` (landed feeds), `refined` (cleaned tables and the
-patient master), `consumption` (analytics and the quality report) and `audit` (one
-audit row per job). Every write replaces its target, so a rerun rewrites rather than
-appends.
+Zones live under one lake root. `raw` holds the landed feeds. Every job writes the others into a
+folder of its own, `runs/<run>`: `refined` (cleaned tables and the patient master), `consumption`
+(analytics and the quality report), `audit` (one audit row per job) and `quarantine`. Tables that
+an earlier run returned thus stay readable. A finished product is released: a small table
+names its current run, and `current_zones` finds it.
 
 Audit counters of a cleaning job are taken with `DataFrame.observe` while the refined
 table is written, so cleaning runs once. The observation sits above the final shuffle
@@ -15,7 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,33 +62,56 @@ QUALITY_REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class LakeZones:
+    """The zones that one run of a job reads and writes."""
+
     root: str
+    run: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
     def raw(self) -> str:
         return f"{self.root}/raw"
 
+    @property
+    def own(self) -> str:
+        return f"{self.root}/runs/{self.run}"
+
     @property
     def refined(self) -> str:
-        return f"{self.root}/refined"
+        return f"{self.own}/refined"
 
     @property
     def consumption(self) -> str:
-        return f"{self.root}/consumption"
+        return f"{self.own}/consumption"
 
     @property
     def audit(self) -> str:
-        return f"{self.root}/audit"
+        return f"{self.own}/audit"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+        return f"{self.own}/quarantine"
 
 
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
 
 
+def release(spark: SparkSession, zones: LakeZones, product: str) -> None:
+    """Make this run the current one of a product, once all of its tables are written."""
+    now = dt.datetime.now(dt.timezone.utc).isoformat()
+    row = spark.createDataFrame([(product, zones.run, now)], "product string, run string, released_at string")
+    row.coalesce(1).write.mode("append").parquet(f"{zones.root}/releases")
+
+
+def current_zones(spark: SparkSession, root: str, product: str) -> LakeZones:
+    """Zones of the run that was released last for a product."""
+    released = spark.read.parquet(f"{root}/releases").where(F.col("product") == product)
+    run = released.agg(F.max_by("run", "released_at").alias("run")).first()["run"]
+    if run is None:
+        raise LookupError(f"{product} has not been released in {root}")
+    return LakeZones(root, run)
+
+
 def write_sorted(df: DataFrame, path: str, keys: list[str]) -> int:
     """Overwrite `path` with `df` globally sorted by `keys` (NULLs last); returns the row count.
 

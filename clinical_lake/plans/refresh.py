@@ -9,6 +9,7 @@ and catalogues the raw and refined zones, with one as-of date and one processing
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +113,28 @@ def analytics_tables(
     }
 
 
+def publish_chart_tables(spark: SparkSession, t: ClinicalTables, zones: L.LakeZones, as_of: dt.datetime) -> DataFrame:
+    """Write the tables behind all charts as one bundle; one row per table with its stored row count."""
+    people = t.patients.where("patient_id IS NOT NULL").withColumn("has_patient_demographics", F.lit(True))
+    tables = {
+        "age_histogram": lambda: charts.age_histogram(people, as_of),
+        "chapter_distribution": lambda: coding.chapter_distribution(coding.map_icd_chapters(t.diagnoses, t.chapters)),
+        "lab_box_summary": lambda: charts.lab_box_summary(stats.lab_statistics(t.labs, t.lab_ranges)),
+        "variant_quality_points": lambda: charts.variant_quality_points(t.variants),
+        "site_share": lambda: stats.site_share(stats.demographic_counts(people)),
+        "age_lab_correlation": lambda: charts.age_lab_correlation(people, stats.lab_pivot(t.labs), as_of),
+    }
+
+    def write(name: str, table: Callable[[], DataFrame]) -> int:
+        path = f"{zones.consumption}/charts/{name}"
+        table().write.parquet(path)
+        return spark.read.parquet(path).count()
+
+    counts = L.run_concurrently({name: (lambda n=name, f=table: write(n, f)) for name, table in tables.items()})
+    L.release(spark, zones, "chart_tables")
+    return spark.createDataFrame([(name, counts[name]) for name in tables], "chart_table string, row_count bigint")
+
+
 def publish(
     spark: SparkSession, zones: L.LakeZones, source_dir: str, generated_at: dt.datetime, as_of: dt.datetime
 ) -> DataFrame:
@@ -147,6 +170,7 @@ def lake_refresh(
             "refined": lambda: write_manifest(spark, zones.refined, processing_timestamp),
         }
     )
+    L.release(spark, zones, "lake")
     parts = [
         L.read_refined(spark, zones, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

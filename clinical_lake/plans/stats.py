@@ -1,8 +1,7 @@
 """Patient and lab statistics.
 
-Exact quantiles use Spark's `percentile`, which interpolates linearly between closest
-ranks and pre-aggregates a value-to-count map per task, so a group's buffer grows with
-its distinct values, not its rows. Rounding uses `bround` (half-even); at an exact
+Quantiles of lab values are picked by rank from counted values (`operators.quantiles`). Those of
+ages and stays, which have few distinct values, use Spark's `percentile`. Rounding uses `bround` (half-even); at an exact
 decimal tie it can differ from rounding the binary value by one in the last digit.
 """
 
@@ -15,6 +14,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clinical_lake.functions.values import age_in_years, whole_days_between
+from clinical_lake.operators.materialize import materialize
+from clinical_lake.operators.quantiles import quantiles_from_counts
 from clinical_lake.plans.risk import lab_bounds, outside_critical, with_age
 from clinical_lake.settings import DEFAULT_AS_OF, KEY_LAB_TESTS
 
@@ -71,25 +72,36 @@ def _valid_lab_values(labs: DataFrame, lab_ranges: DataFrame) -> DataFrame:
 
 
 def lab_statistics(labs: DataFrame, lab_ranges: DataFrame) -> DataFrame:
-    """Per test: row counts and trimmed mean, median, std dev, p10 and p90 (4 decimals)."""
-    v = F.when(F.col("valid"), F.col("test_value"))
-    stats = _valid_lab_values(labs, lab_ranges).groupBy("test_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("valid")).alias("valid_row_count"),
-        F.avg(v).alias("mean"),
-        F.percentile(v, [0.5, 0.1, 0.9]).alias("q"),
-        F.stddev_samp(v).alias("sd"),
-    )
-    return stats.where(F.col("valid_row_count") > 0).select(
+    """Per test: row counts and trimmed mean, median, std dev, p10 and p90 (4 decimals).
+
+    Everything follows from how often each value occurs, so results are read once and no task
+    holds all values of a test.
+    """
+    counts = materialize(
+        _valid_lab_values(labs, lab_ranges).groupBy("test_name", "test_value", "valid").agg(F.count(F.lit(1)).alias("n"))
+    )
+    valid = counts.where("valid")
+    value, n = F.col("test_value"), F.col("n")
+    stats = counts.groupBy("test_name").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("valid"), n)).alias("valid_row_count"),
+        (F.sum(F.when(F.col("valid"), n * value)) / F.sum(F.when(F.col("valid"), n))).alias("mean"),
+    )
+    off = value - F.col("mean")
+    spread = valid.join(stats, "test_name").groupBy("test_name").agg(F.sum(n * off * off).alias("squares"))
+    quantiles = quantiles_from_counts(valid, "test_name", "test_value", "n", [0.5, 0.1, 0.9])
+    q = F.col("quantiles")
+    deviation = F.when(F.col("valid_row_count") > 1, F.sqrt(F.col("squares") / F.greatest(F.col("valid_row_count") - 1, F.lit(1))))
+    return stats.join(spread, "test_name").join(quantiles, "test_name").select(
         "test_name",
         "row_count",
         "valid_row_count",
         (F.col("row_count") - F.col("valid_row_count")).alias("excluded_row_count"),
         F.bround("mean", 4).alias("mean"),
-        F.bround(F.col("q")[0], 4).alias("median"),
-        F.bround(F.coalesce(F.col("sd"), F.lit(0.0)), 4).alias("std_dev"),
-        F.bround(F.col("q")[1], 4).alias("percentile_10"),
-        F.bround(F.col("q")[2], 4).alias("percentile_90"),
+        F.bround(q[0], 4).alias("median"),
+        F.bround(F.coalesce(deviation, F.lit(0.0)), 4).alias("std_dev"),
+        F.bround(q[1], 4).alias("percentile_10"),
+        F.bround(q[2], 4).alias("percentile_90"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinical_lake.operators.materialize import materialize
-from clinical_lake.plans import charts, coding, courses, ingest, master, profiling, risk, stats
+from clinical_lake.plans import associations, charts, coding, courses, ingest, master, profiling, release, risk, stats
 from clinical_lake.plans import cleaning as C
 from clinical_lake.plans import lake as L
 from clinical_lake.plans import identity as ID
@@ -23,7 +23,7 @@ from clinical_lake.plans import incremental as INC
 from clinical_lake.plans import models as MD
 from clinical_lake.plans import refresh as R
 from clinical_lake.plans.tables import ClinicalTables
-from clinical_lake.session import lake_root
+from clinical_lake.session import lake_root, release_secret
 from clinical_lake.settings import DEFAULT_AS_OF
 from clinical_lake.sources import feeds as S
 from clinical_lake.sources import files as FS
@@ -306,9 +306,46 @@ def readmission_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     return courses.readmission_intervals(visits)
 
 
+# Associations and releases
+
+
+def comorbidity_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Diagnosis categories that occur in the same patients, and how much more often than by chance."""
+    return associations.comorbidity_pairs(icd_chapter_mapping(spark, source_dir))
+
+
+def gene_chapter_association(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which tracked cancer genes and disease chapters occur together in patients."""
+    t = _shared(spark, source_dir, "variants", "diagnoses")
+    mapped = coding.map_icd_chapters(t.diagnoses, t.chapters)
+    return associations.gene_chapter_association(t.variants, mapped, risk.oncology_risk_cohort(t.variants, t.genes))
+
+
+def deidentified_patient_extract(spark: SparkSession, source_dir: str, k: int = 5, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Write a patient table for research in which at least `k` patients share every age band, sex and site."""
+    zones = _zones(spark)
+    t = _shared(spark, source_dir)
+    chapters = coding.patient_chapters(coding.map_icd_chapters(t.diagnoses, t.chapters))
+    path = f"{zones.consumption}/research_patients"
+    extract = release.deidentify(_master(t), chapters, release_secret(spark), k, as_of)
+    extract.orderBy("research_id").write.parquet(path)  # an order that tells nothing of the original one
+    stored = spark.read.parquet(path)
+    people, released = t.master.where("has_patient_demographics").count(), stored.count()
+    audit = spark.createDataFrame([(people, released, people - released, k)], "patients bigint, released bigint, left_out bigint, k int")
+    L.write_audit_frame(audit, zones, "research_patients")
+    L.release(spark, zones, "research_patients")
+    return stored
+
+
 # Chart tables
 
 
+def publish_chart_tables(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the tables behind all charts as one bundle; one row per table."""
+    t = _shared(spark, source_dir, "patients", "labs", "diagnoses", "variants")
+    return R.publish_chart_tables(spark, t, _zones(spark), as_of)
+
+
 def age_histogram(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     return charts.age_histogram(_demographics(spark, source_dir), as_of)
 
@@ -481,7 +518,9 @@ def publish_analytics(spark: SparkSession, source_dir: str, as_of: dt.datetime =
     zones = _zones(spark)
     now = L.utc_now()
     R.refresh_refined(spark, source_dir, zones, now)
-    return R.publish(spark, zones, source_dir, now, as_of)
+    published = R.publish(spark, zones, source_dir, now, as_of)
+    L.release(spark, zones, "analytics")
+    return published
 
 
 def lake_refresh(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,8 @@ SESSION_DEFAULTS = {
 LAKE_ROOT_CONF = "spark.clinical_lake.lakeRoot"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 SCRATCH_CONF = "spark.clinical_lake.localScratch"
+# Spark hides settings with "secret" in their name from its logs.
+RELEASE_SECRET_CONF = "spark.clinical_lake.releaseSecret"
 
 
 def build_session(master: str | None = None, app_name: str = "clinical_lake", **conf: str) -> SparkSession:
@@ -62,3 +65,12 @@ def lake_root(spark: SparkSession) -> str:
     if value:
         return value.rstrip("/")
     return f"{shared_dir(spark)}/lake"
+
+
+def release_secret(spark: SparkSession) -> bytes:
+    """Key of the pseudonyms in released data: `spark.clinical_lake.releaseSecret`, else a random one for this session."""
+    value = spark.conf.get(RELEASE_SECRET_CONF, None)
+    if not value:
+        value = secrets.token_hex(32)
+        spark.conf.set(RELEASE_SECRET_CONF, value)
+    return value.encode()

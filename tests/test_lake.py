@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinical_lake import queries as Q
 from clinical_lake.plans import incremental as INC
+from clinical_lake.plans import lake as L
 from clinical_lake.session import LAKE_ROOT_CONF
 from clinical_lake.sources import feeds as S
 from clinical_lake.streaming import labs as ST
@@ -65,7 +66,9 @@ def test_lab_partitions_and_counts(spark, data_dir, lake):
     assert set(counts) == years
     if "unknown" in counts:
         assert counts["unknown"]["min_date"] is None
-    for part in glob.glob(os.path.join(lake, "refined", "lab_results", "collection_year=*", "*.parquet")):
+    parts = glob.glob(os.path.join(lake, "runs", "*", "refined", "lab_results", "collection_year=*", "*.parquet"))
+    assert parts
+    for part in parts:
         frame = pd.read_parquet(part)
         keys = list(zip(frame["collection_date"].fillna(pd.Timestamp.max), frame["lab_result_id"].fillna("￿")))
         assert keys == sorted(keys)
@@ -74,13 +77,16 @@ def test_lab_partitions_and_counts(spark, data_dir, lake):
 def test_refresh_rerun_rewrites_same_contents(spark, data_dir, lake):
     source = os.path.join(data_dir, SMALL)
     first = {r["table_name"]: r["row_count"] for r in Q.lake_refresh(spark, source).collect()}
-    snapshot = {n: _sorted_rows(spark.read.parquet(os.path.join(lake, "refined", n))) for n in ("patients", "patient_master", "diagnoses")}
+    before = L.current_zones(spark, lake, "lake")
+    snapshot = {n: _sorted_rows(spark.read.parquet(f"{before.refined}/{n}")) for n in ("patients", "patient_master", "diagnoses")}
     second = {r["table_name"]: r["row_count"] for r in Q.lake_refresh(spark, source).collect()}
     assert first == second
+    zones = L.current_zones(spark, lake, "lake")
+    assert zones != before
     for n, rows in snapshot.items():
-        assert _sorted_rows(spark.read.parquet(os.path.join(lake, "refined", n))) == rows
+        assert _sorted_rows(spark.read.parquet(f"{zones.refined}/{n}")) == rows
     assert first["patient_master"] == Q._master(Q.ClinicalTables(spark, source)).count()
-    report = spark.read.json(os.path.join(lake, "consumption", "quality_report")).collect()
+    report = spark.read.json(f"{zones.consumption}/quality_report").collect()
     totals = [r for r in report if r["dataset"] == "total"][0]
     feeds = [r for r in report if r["dataset"] != "total"]
     assert len(feeds) == 7
@@ -88,6 +94,24 @@ def test_refresh_rerun_rewrites_same_contents(spark, data_dir, lake):
         assert totals[c] == sum(r[c] for r in feeds)
 
 
+def test_chart_bundle_is_replaced_and_earlier_frames_stay_readable(spark, data_dir, lake):
+    source, other = os.path.join(data_dir, SMALL), os.path.join(data_dir, "odd")
+    notes = Q.clean_notes_metadata(spark, source)
+    names = ["age_histogram", "chapter_distribution", "lab_box_summary", "variant_quality_points", "site_share", "age_lab_correlation"]
+    for folder in (other, source):
+        counts = {r["chart_table"]: r["row_count"] for r in Q.publish_chart_tables(spark, folder).collect()}
+        assert list(counts) == names
+    bundle = L.current_zones(spark, lake, "chart_tables").consumption
+    for name in names:
+        stored = spark.read.parquet(f"{bundle}/charts/{name}")
+        expected = getattr(Q, name)(spark, source)
+        assert stored.columns == expected.columns and stored.count() == counts[name] > 0
+        if name != "age_lab_correlation":  # sums of doubles depend on their order
+            assert _sorted_rows(stored) == _sorted_rows(expected)
+    Q.clean_notes_metadata(spark, other)
+    assert notes.count() == Q.ClinicalTables(spark, source).notes.count()
+
+
 def test_missing_required_column_stops_cleaning(spark, scratch_dir):
     broken = os.path.join(scratch_dir, "broken")
     # A made-up lab feed that lacks most required columns.

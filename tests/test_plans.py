@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ def test_lab_partition_filter_prunes_and_pushes(spark, data_dir, scratch_dir):
         Q.lab_partition_counts(spark, os.path.join(data_dir, "sf0.001"))
         from clinical_lake.plans.lake import read_labs_partitioned
 
-        stored = read_labs_partitioned(spark, os.path.join(scratch_dir, "lake", "refined", "lab_results"))
+        (folder,) = glob.glob(os.path.join(scratch_dir, "lake", "runs", "*", "refined", "lab_results"))
+        stored = read_labs_partitioned(spark, folder)
         plan = _plan(stored.where((F.col("collection_year") == "2023") & (F.col("test_value") > 100)).select("lab_result_id"))
         assert "PartitionFilters: [isnotnull(collection_year" in plan
         assert "PushedFilters: [IsNotNull(test_value), GreaterThan(test_value,100.0)]" in plan
