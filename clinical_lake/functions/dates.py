@@ -13,9 +13,7 @@ impossible date is NULL, with no second attempt under another format.
 
 Results are TIMESTAMP_NTZ and never depend on the session time zone: date-only shapes
 go through `try_to_date`, and ISO date-times are assembled from their digits with
-`try_make_timestamp_ntz` (an impossible date or time gives NULL). Only rarer ISO
-variants (fractions of a second) fall back to `try_to_timestamp`, which reads the text
-in the session time zone; `clinical_lake.session` runs sessions in UTC.
+`try_make_timestamp_ntz` (an impossible date or time gives NULL).
 """
 
 from __future__ import annotations
@@ -28,21 +26,15 @@ from pyspark.sql import functions as F
 SLASH_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 DASH_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
 ISO_SHAPE = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}(T.*)?$"
-MONTH_NAME_SHAPE = r"^([A-Za-z]{3,9}\.? [0-9]{1,2}, [0-9]{4}|[0-9]{1,2} [A-Za-z]{3,9}\.? [0-9]{4})$"
+MONTH_NAME_SHAPE = r"^([A-Za-z]{3} [0-9]{1,2}, [0-9]{4}|[0-9]{1,2} [A-Za-z]{3} [0-9]{4})$"
 
 # Finer shapes, so that each value is tried with the one format its shape implies
 # (a failed attempt costs a parse exception per cell).
 ISO_DATE_ONLY = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}$"
 ISO_SECONDS = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_MINUTES = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}T[0-9]{2}:[0-9]{2}$"
 MONTH_FIRST_SHORT = r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"
 DAY_FIRST_SHORT = r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$"
 
-# Formats tried, in order, for text with a month name of another length.
-MONTH_NAME_FORMATS = ("MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy")
-# Formats tried, in order, for other ISO text after '/' separators become '-'.
-ISO_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd")
-
 
 @dataclass(frozen=True)
 class DateRules:
@@ -56,30 +48,17 @@ MONTH_FIRST = DateRules()
 DASH_DAY_FIRST = DateRules(dash_dayfirst=True)
 
 
-def _try(c: Column, fmt: str) -> Column:
-    return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
-
-
 def _date(c: Column, fmt: str) -> Column:
     """Midnight of a date-only text, independent of any time zone."""
     return F.try_to_date(c, fmt).cast("timestamp_ntz")
 
 
-def _iso_datetime(iso: Column, with_seconds: bool) -> Column:
-    """'yyyy-MM-ddTHH:mm[:ss]' assembled from its digits; NULL when not a real instant."""
-    def part(start: int, length: int) -> Column:
-        return F.substring(iso, start, length).cast("int")
-
-    seconds = part(18, 2) if with_seconds else F.lit(0)
-    valid_seconds = (seconds < 60) if with_seconds else F.lit(True)
-    return F.when(
-        valid_seconds,
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds),
+def _iso_datetime(iso: Column) -> Column:
+    """'yyyy-MM-ddTHH:mm:ss' assembled from its digits; NULL when not a real instant."""
+    year, month, day, hour, minute, second = (
+        F.substring(iso, start, length).cast("int") for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))
     )
-
-
-def _first(c: Column, formats: tuple[str, ...]) -> Column:
-    return F.coalesce(*[_try(c, f) for f in formats])
+    return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def date_shape(c: Column) -> Column:
@@ -98,17 +77,13 @@ def parse_date(c: Column, rules: DateRules = MONTH_FIRST) -> Column:
     """Parse cleaned date text (or pass through a timestamp truncated to midnight)."""
     slash_fmt = "dd/MM/yyyy" if rules.slash_dayfirst else "MM/dd/yyyy"
     dash_fmt = "dd-MM-yyyy" if rules.dash_dayfirst else "MM-dd-yyyy"
-    iso_text = F.concat(F.translate(F.substring(c, 1, 10), "/", "-"), F.substring(c, F.lit(11), F.length(c)))
     return (
         F.when(c.rlike(SLASH_SHAPE), _date(c, slash_fmt))
         .when(c.rlike(DASH_SHAPE), _date(c, dash_fmt))
-        .when(c.rlike(ISO_DATE_ONLY), _date(iso_text, "yyyy-MM-dd"))
-        .when(c.rlike(ISO_SECONDS), _iso_datetime(iso_text, with_seconds=True))
-        .when(c.rlike(ISO_MINUTES), _iso_datetime(iso_text, with_seconds=False))
-        .when(c.rlike(ISO_SHAPE), _first(iso_text, ISO_FORMATS))
+        .when(c.rlike(ISO_DATE_ONLY), _date(F.translate(c, "/", "-"), "yyyy-MM-dd"))
+        .when(c.rlike(ISO_SECONDS), _iso_datetime(c))
         .when(c.rlike(MONTH_FIRST_SHORT), _date(c, "MMM d, yyyy"))
         .when(c.rlike(DAY_FIRST_SHORT), _date(c, "d MMM yyyy"))
-        .when(c.rlike(MONTH_NAME_SHAPE), _first(c, MONTH_NAME_FORMATS))
     )
 
 

@@ -48,7 +48,8 @@ def most_complete_per_key(
     `value_columns` are returned (the key must be one of them); `score_columns`
     (default: `value_columns`) count towards completeness; `order_columns` break ties
     ascending and must make rows unique. `sums` maps output names to numeric columns
-    summed per key. The output also has `__rows`, the number of input rows of the key.
+    summed per key. The output also has the `order_columns` of the row that stayed and
+    `__rows`, the number of input rows of the key.
     """
     score_columns = list(score_columns or value_columns)
     packed = F.struct(
@@ -64,6 +65,7 @@ def most_complete_per_key(
     )
     return grouped.select(
         *[F.col(f"__winner.{c}").alias(c) for c in value_columns],
+        *[F.col(f"__winner.__ord{i}").alias(c) for i, c in enumerate(order_columns) if c not in value_columns],
         F.col(ROWS_COLUMN),
         *[F.col(dst) for dst in sums],
     )

@@ -383,18 +383,22 @@ def clean_notes_metadata(raw: DataFrame) -> Cleaned:
     return Cleaned(dataset, "note_id", columns, survivors, survivors.select(*columns))
 
 
-def unify_patients(alpha: DataFrame, beta: DataFrame) -> DataFrame:
-    """Stack both sites' cleaned patients; per id the fuller row wins, site Alpha on ties."""
+def unified_rows(alpha: DataFrame, beta: DataFrame) -> DataFrame:
+    """`unify_patients` with `__rows`, the number of rows that each patient had."""
     stacked = alpha.select(*PATIENT_COLUMNS, F.lit(0).alias("__site_rank")).unionByName(
         beta.select(*PATIENT_COLUMNS, F.lit(1).alias("__site_rank"))
     )
-    winners = most_complete_per_key(
+    return most_complete_per_key(
         stacked,
         "patient_id",
         value_columns=list(PATIENT_COLUMNS),
         order_columns=["__site_rank"],
     )
-    return winners.select(*PATIENT_COLUMNS)
+
+
+def unify_patients(alpha: DataFrame, beta: DataFrame) -> DataFrame:
+    """Stack both sites' cleaned patients; per id the fuller row wins, site Alpha on ties."""
+    return unified_rows(alpha, beta).select(*PATIENT_COLUMNS)
 
 
 def unify_audit(alpha: DataFrame, beta: DataFrame, unified: DataFrame) -> DataFrame:

@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinical_lake.plans.cleaning import FIXES, NULLS, RELIABLE, Cleaned
+from clinical_lake.plans.cleaning import FIXES, NULLS, RELIABLE, Cleaned, unified_rows
 from clinical_lake.plans.profiling import rejected_variant_calls
 from clinical_lake.operators.materialize import run_concurrently
-from clinical_lake.operators.survivorship import ROWS_COLUMN
-from clinical_lake.settings import RELIABLE_CALL_RULE
+from clinical_lake.operators.survivorship import ROWS_COLUMN, null_count
+from clinical_lake.settings import PATIENT_COLUMNS, RELIABLE_CALL_RULE
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -125,6 +125,24 @@ def write_sorted(df: DataFrame, path: str, keys: list[str]) -> int:
     return int(obs.get["n"])
 
 
+def write_unified(spark: SparkSession, alpha: DataFrame, beta: DataFrame, zones: LakeZones) -> DataFrame:
+    """Write the unified patients and their audit, counted during the write, so that both sites are read once."""
+    obs = Observation(f"unified_{zones.run}")
+    path = f"{zones.refined}/patients"
+    counted = unified_rows(alpha, beta).orderBy(F.asc_nulls_last("patient_id")).observe(
+        obs,
+        F.coalesce(F.sum(ROWS_COLUMN), F.lit(0)).cast("bigint").alias("rows_in"),
+        F.count(F.lit(1)).alias("rows_out"),
+        F.coalesce(F.sum(null_count(list(PATIENT_COLUMNS))), F.lit(0)).cast("bigint").alias("nulls"),
+    )
+    counted.select(*PATIENT_COLUMNS).write.mode("overwrite").parquet(path)
+    m = obs.get
+    audit = ("unified_patients", m["rows_in"], m["rows_out"], m["rows_in"] - m["rows_out"], m["nulls"], None)
+    kind = "dataset string, rows_in bigint, rows_out bigint, duplicates bigint, nulls bigint, patients_without_demographics bigint"
+    write_audit_frame(spark.createDataFrame([audit], kind), zones, "unified_patients")
+    return spark.read.parquet(path)
+
+
 def with_collection_year(labs: DataFrame) -> DataFrame:
     year = F.coalesce(F.year("collection_date").cast("string"), F.lit("unknown"))
     return labs.withColumn("collection_year", year)

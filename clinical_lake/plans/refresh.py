@@ -59,9 +59,7 @@ def refresh_refined(
     audits = [written[name] for name in t.cleaned]
     alpha = L.read_refined(spark, zones, "site_alpha_patients")
     beta = L.read_refined(spark, zones, "site_beta_patients")
-    L.write_sorted(C.unify_patients(alpha, beta), f"{zones.refined}/patients", ["patient_id"])
-    patients = L.read_refined(spark, zones, "patients")
-    L.write_audit_frame(C.unify_audit(alpha, beta, patients), zones, "unified_patients")
+    patients = L.write_unified(spark, alpha, beta, zones)
     built = master.patient_master(
         patients,
         L.read_refined(spark, zones, "lab_results"),

@@ -151,7 +151,8 @@ def variant_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_patient_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the master sorted by patient id, with its integration audit."""
     zones = _zones(spark)
-    t = ClinicalTables(spark, source_dir)
+    t = ClinicalTables(spark, source_dir, reuse=True).preload()
+    t.reuse = False  # the master itself goes straight to its table
     L.write_sorted(_master(t), f"{zones.refined}/patient_master", ["patient_id"])
     stored = spark.read.parquet(f"{zones.refined}/patient_master")
     L.write_audit_frame(master.master_audit(stored), zones, "patient_master")
@@ -459,12 +460,8 @@ def rejected_variant_calls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unify_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the unified patients table sorted by id, with its integration audit."""
-    zones = _zones(spark)
     t = ClinicalTables(spark, source_dir)
-    L.write_sorted(t.patients, f"{zones.refined}/patients", ["patient_id"])
-    stored = spark.read.parquet(f"{zones.refined}/patients")
-    L.write_audit_frame(C.unify_audit(t.alpha.table, t.beta.table, stored), zones, "unified_patients")
-    return stored
+    return L.write_unified(spark, t.alpha.table, t.beta.table, _zones(spark))
 
 
 def lab_partition_counts(spark: SparkSession, source_dir: str) -> DataFrame:

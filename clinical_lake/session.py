@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
+    # Recording where in the program each column was made takes most of the time to plan wide cleaning jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Checkpoint files go once nothing refers to them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -35,7 +35,9 @@ LAB_SCHEMA = T.StructType(
         T.StructField("site", T.StringType()),
     ]
 )
-STORED_LAB_SCHEMA = T.StructType(list(LAB_SCHEMA.fields) + [T.StructField("__score", T.IntegerType())])
+# Where a stored version stands in the feed: files may arrive in any order.
+ORDINALS = [T.StructField(ORDINAL_FILE, T.StringType()), T.StructField(ORDINAL_ROW, T.LongType())]
+STORED_LAB_SCHEMA = T.StructType([*LAB_SCHEMA.fields, T.StructField("__score", T.IntegerType()), *ORDINALS])
 ROLLUP_SCHEMA = T.StructType(
     [
         T.StructField("patient_id", T.StringType()),
@@ -53,8 +55,8 @@ FIRST_VERSION_SCHEMA = T.StructType(
         T.StructField("test_name", T.StringType()),
         T.StructField("test_value", T.DoubleType()),
         T.StructField("collection_date", T.TimestampNTZType()),
-        T.StructField("batch_id", T.LongType()),
         T.StructField("is_alert", T.BooleanType()),
+        *ORDINALS,
     ]
 )
 
@@ -129,8 +131,15 @@ def _batch_survivors(batch: DataFrame) -> DataFrame:
     return cleaned.survivors.withColumn("__score", non_null_count(C.LAB_COLUMNS).cast("int"))
 
 
+def _earlier(stored, incoming):
+    place = lambda version: F.struct(version(ORDINAL_FILE), version(ORDINAL_ROW))
+    return place(incoming) < place(stored)
+
+
 def _more_complete(stored, incoming):
-    return incoming("__score") > stored("__score")
+    """The fuller version stays; of equally full ones the earlier in the feed, whichever file came first."""
+    same = incoming("__score") == stored("__score")
+    return (incoming("__score") > stored("__score")) | (same & _earlier(stored, incoming))
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
@@ -173,11 +182,11 @@ def stream_lab_ingest(spark: SparkSession, feed: FeedFiles, paths: StreamPaths,
 def stream_critical_lab_alerts(
     spark: SparkSession, feed: FeedFiles, lab_ranges: DataFrame, paths: StreamPaths, files_per_batch: int = 1
 ) -> DataFrame:
-    """One alert per lab id whose first arriving version is outside its critical bounds.
+    """One alert per lab id whose first version in the feed is outside its critical bounds.
 
-    The first version of every id is kept in a keyed table with the batch that brought
-    it; a later batch never replaces it, and a replay of the same batch rewrites it with
-    the same row, so alerts are raised once across restarts.
+    The first version of every id is kept in a keyed table with its place in the feed. Only an
+    earlier version, from a file that arrives late, replaces it; a replayed batch changes
+    nothing, so alerts are raised once across restarts.
     """
     bounds = lab_bounds(lab_ranges)
     store = KeyedStore(paths.first_versions, "lab_result_id", FIRST_VERSION_SCHEMA)
@@ -196,17 +205,16 @@ def stream_critical_lab_alerts(
         first = typed.groupBy("lab_result_id").agg(
             F.min(F.struct(ORDINAL_FILE, ORDINAL_ROW, "patient_id", "test_name", "test_value", "collection_date")).alias("f")
         )
-        flagged = first.select("lab_result_id", "f.patient_id", "f.test_name", "f.test_value", "f.collection_date").join(
+        flagged = first.select("lab_result_id", "f.*").join(
             bounds, "test_name", "left"
         )
         versions = flagged.select(
             "lab_result_id", "patient_id", "test_name", "test_value", "collection_date",
-            F.lit(batch_id).cast("long").alias("batch_id"),
             F.coalesce(outside_critical(), F.lit(False)).alias("is_alert"),
+            ORDINAL_FILE,
+            ORDINAL_ROW,
         )
-        store.merge(
-            spark, versions, lambda s, i: s("batch_id") >= i("batch_id"), paths.staging("first_versions"), batch_id
-        )
+        store.merge(spark, versions, _earlier, paths.staging("first_versions"), batch_id)
 
     query = (
         lab_stream(spark, feed, files_per_batch)

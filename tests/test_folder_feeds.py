@@ -23,15 +23,21 @@ def folders(spark, data_dir, tmp_path_factory):
         placed = table.select("*", F.col("_metadata.row_index").alias("at"))
         placed.repartitionByRange(parts, "at").sortWithinPartitions("at").drop("at").write.parquet(f"{target}/{name}.parquet")
         for second, file in enumerate(sorted(glob.glob(f"{target}/{name}.parquet/part-*"))):
-            os.utime(file, (1_700_000_000 + second,) * 2)  # streams take files in the order they arrived
+            os.utime(file, (1_700_000_000 - second,) * 2)  # the last file arrives first
     return source, target
 
 
-def test_streamed_folder_equals_single_file(spark, folders):
-    one, several = (sorted(map(str, Q.stream_lab_ingest(spark, source).collect())) for source in folders)
+@pytest.mark.parametrize("stream", [Q.stream_lab_ingest, Q.stream_critical_lab_alerts])
+def test_streams_do_not_depend_on_when_files_arrive(spark, folders, stream):
+    one, several = (sorted(map(str, stream(spark, source).collect())) for source in folders)
     assert one == several != []
 
 
+def test_streamed_labs_equal_the_batch_job(spark, folders):
+    for source in folders:
+        assert sorted(map(str, Q.stream_lab_ingest(spark, source).collect())) == sorted(map(str, Q.clean_lab_results(spark, source).collect()))
+
+
 def test_slices_follow_files_in_order(spark, folders):
     one, several = (split_in_file_order(read_feed(spark, source, "clinical_notes_metadata"), 2) for source in folders)
     for a, b in zip(one, several, strict=True):

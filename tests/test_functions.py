@@ -30,13 +30,15 @@ def test_dates_by_shape_in_any_session_zone(spark, zone):
     try:
         # Made-up date texts of every shape, impossible ones included.
         texts = ["03/04/2020", "13/04/2020", "03-04-2020", "2020-03-04T10:30:00", "2023-03-12T02:30:00",
-                 "2023-02-30", "2020/03/04", "Mar 4, 2020", "4 Mar 2020", "2020-03-04T25:00:00", "soon", None]
+                 "2023-02-30", "2020/03/04", "Mar 4, 2020", "4 Mar 2020", "2020-03-04T25:00:00", "soon", None,
+                 "2020-03-04T10:30", "2020-03-04T10:30:00.5", "March 4, 2020", "4 March 2020", "2020/03/04T10:30:09"]
         df = spark.createDataFrame([(t,) for t in texts], "t string")
         rows = df.select(parse_date(F.col("t")).alias("m"), parse_date(F.col("t"), DASH_DAY_FIRST).alias("d")).collect()
         d = dt.datetime
         assert [r["m"] for r in rows] == [
             d(2020, 3, 4), None, d(2020, 3, 4), d(2020, 3, 4, 10, 30), d(2023, 3, 12, 2, 30),
             None, d(2020, 3, 4), d(2020, 3, 4), d(2020, 3, 4), None, None, None,
+            None, None, None, None, d(2020, 3, 4, 10, 30, 9),
         ]
         assert rows[2]["d"] == d(2020, 4, 3)
     finally:
