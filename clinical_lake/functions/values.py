@@ -51,6 +51,11 @@ def timestamp_ntz_literal(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def seconds_of_day(ts: Column) -> Column:
+    """Time of day of a timestamp, in seconds."""
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def age_in_years(birth: Column, as_of: dt.datetime) -> Column:
     """Whole days from birth to `as_of` (floored) divided by 365.25.
 
@@ -60,17 +65,11 @@ def age_in_years(birth: Column, as_of: dt.datetime) -> Column:
     as_of_col = timestamp_ntz_literal(as_of)
     days = F.datediff(F.to_date(as_of_col), F.to_date(birth))
 
-    def seconds_of_day(ts: Column) -> Column:
-        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-
     days = days - F.when(seconds_of_day(birth) > seconds_of_day(as_of_col), 1).otherwise(0)
     return days.cast("double") / F.lit(365.25)
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
     """Floored whole days from `start` to `end` (negative when `end` is earlier)."""
-    def seconds_of_day(ts: Column) -> Column:
-        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-
     days = F.datediff(F.to_date(end), F.to_date(start))
     return days - F.when(seconds_of_day(start) > seconds_of_day(end), 1).otherwise(0)

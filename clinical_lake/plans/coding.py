@@ -98,6 +98,20 @@ def chapter_by_site(mapped: DataFrame, patients: DataFrame) -> DataFrame:
     )
 
 
+def chapter_by_age_band(mapped: DataFrame, ages: DataFrame) -> DataFrame:
+    """Diagnoses per decade of patient age and chapter, with the chapter's share of the decade.
+
+    A null decade holds the diagnoses of patients whose age is unknown. The shares' window runs over
+    the counted rows, one per decade and chapter.
+    """
+    bands = ages.where("patient_id IS NOT NULL").select("patient_id", (F.floor(F.col("age_years") / 10) * 10).cast("int").alias("age_band"))
+    counts = mapped.join(bands, "patient_id", "left").groupBy("age_band", "chapter_name").agg(
+        F.count(F.lit(1)).alias("diagnosis_count"), F.count_distinct("patient_id").alias("patient_count")
+    )
+    of_band = F.sum("diagnosis_count").over(Window.partitionBy("age_band"))
+    return counts.withColumn("band_share", F.col("diagnosis_count") / of_band)
+
+
 def top_diagnosis_categories(mapped: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent valid categories with their counts.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinical_lake.functions.values import whole_days_between
+from clinical_lake.functions.values import seconds_of_day, whole_days_between
 from clinical_lake.operators.timeline import count_overlaps, nearest_facts
 from clinical_lake.plans.risk import critical_lab_values, lab_bounds
 from clinical_lake.settings import KEY_LAB_TESTS
@@ -23,7 +23,7 @@ def day_number(date: Column) -> Column:
 
 def second_number(date: Column) -> Column:
     """Seconds since 1970 of a wall-clock time, whatever the session time zone."""
-    return day_number(date).cast("long") * DAY_SECONDS + F.hour(date) * 3600 + F.minute(date) * 60 + F.second(date)
+    return day_number(date).cast("long") * DAY_SECONDS + seconds_of_day(date)
 
 
 def drug_name(medication_name: Column) -> Column:

@@ -74,6 +74,15 @@ def variant_rollup(variants: DataFrame) -> DataFrame:
     )
 
 
+def master_ids(*tables: DataFrame) -> DataFrame:
+    """The patient ids that the master has, without its other columns."""
+    ids = None
+    for t in tables:
+        own = t.where(F.col("patient_id").isNotNull()).select("patient_id")
+        ids = own if ids is None else ids.unionByName(own)
+    return ids.distinct()
+
+
 def patient_master(
     patients: DataFrame,
     labs: DataFrame,

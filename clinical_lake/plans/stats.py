@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clinical_lake.functions.values import age_in_years, whole_days_between
+from clinical_lake.functions.values import age_in_years, seconds_of_day, whole_days_between
 from clinical_lake.operators.materialize import materialize
 from clinical_lake.operators.quantiles import quantiles_from_counts
 from clinical_lake.plans.risk import lab_bounds, outside_critical, with_age
@@ -118,6 +118,22 @@ def approx_lab_quantiles(labs: DataFrame, lab_ranges: DataFrame, accuracy: int =
     )
 
 
+def lab_trends(labs: DataFrame, tests: tuple[str, ...] = KEY_LAB_TESTS) -> DataFrame:
+    """Slope of the least-squares line through each patient's values of a key test, per 365.25 days.
+
+    Patients need values at two different times at least. Moments are added up per task.
+    """
+    rows = labs.where(F.col("test_name").isin(list(tests))).dropna(subset=["patient_id", "test_value", "collection_date"])
+    years = (F.unix_date(F.to_date("collection_date")) + seconds_of_day(F.col("collection_date")) / 86400) / F.lit(365.25)
+    lines = rows.groupBy("patient_id", "test_name").agg(
+        F.count(F.lit(1)).alias("value_count"),
+        F.min("collection_date").alias("first_date"),
+        F.max("collection_date").alias("last_date"),
+        F.when(F.min("test_value") == F.max("test_value"), F.lit(0.0)).otherwise(F.regr_slope("test_value", years)).alias("slope_per_year"),
+    )
+    return lines.where("first_date < last_date")
+
+
 def lab_pivot(labs: DataFrame, tests: tuple[str, ...] = KEY_LAB_TESTS) -> DataFrame:
     """Per patient, the mean value of each key test (one column per test)."""
     rows = labs.where(

@@ -110,6 +110,11 @@ def lab_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.lab_pivot(ClinicalTables(spark, source_dir).labs)
 
 
+def lab_trend_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each patient's key lab values rise or fall over the years."""
+    return stats.lab_trends(ClinicalTables(spark, source_dir).labs)
+
+
 def monthly_lab_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     t = ClinicalTables(spark, source_dir)
     return stats.monthly_lab_trends(t.labs, t.lab_ranges)
@@ -191,6 +196,12 @@ def chapter_by_site(spark: SparkSession, source_dir: str) -> DataFrame:
     return coding.chapter_by_site(coding.map_icd_chapters(t.diagnoses, t.chapters), t.patients)
 
 
+def chapter_by_age_band(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Disease chapters per decade of patient age."""
+    t = ClinicalTables(spark, source_dir)
+    return coding.chapter_by_age_band(coding.map_icd_chapters(t.diagnoses, t.chapters), stats.patient_ages(t.patients, as_of))
+
+
 def approx_top_diagnosis_codes(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     return coding.top_diagnosis_categories(icd_chapter_mapping(spark, source_dir), k)
 
@@ -255,7 +266,7 @@ def patient_risk_flags(spark: SparkSession, source_dir: str, as_of: dt.datetime
     t = _shared(spark, source_dir)
     ages, stays, negatives, criticals = _rule_hits(t, as_of)
     return risk.patient_risk_flags(
-        _master(t),
+        master.master_ids(t.patients, t.labs, t.diagnoses, t.medications, t.variants),
         risk.diabetes_risk_cohort(t.labs, t.lab_ranges),
         risk.oncology_risk_cohort(t.variants, t.genes),
         ages,

@@ -153,7 +153,7 @@ def test_stream_restart_neither_loses_nor_doubles(spark, data_dir, scratch_dir):
             .start()
         )
         ST.run_to_completion(query)
-        return _sorted_rows(ST._lab_store(paths).read(spark).drop("__score"))
+        return _sorted_rows(ST._lab_store(paths).read(spark).select(*ST.LAB_SCHEMA.fieldNames()))
 
     for k in range(chunks // 2):
         arrive(k)
