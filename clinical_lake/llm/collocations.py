@@ -30,6 +30,8 @@ DEPTH = 4
 WORDS_AT_ONCE = 2_000_000
 GROUP_WORDS = 8_000_000
 SLICE_BYTES = 1 << 24
+# Tasks that share the ranking of one language.
+RANKING_PARTS = 64
 
 # "." stands for every separator and becomes a word of its own. Words are joined by a zero byte,
 # which sorts first, so that a phrase stands right before its extensions; a comma, which no
@@ -310,7 +312,9 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000) -> DataFram
     score = F.expr("(cast(a as decimal(20,0)) * 2000000) div (cast(l as decimal(20,0)) + r)")
     lowest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best"))
     scored = lowest.select("lang", "phrase", "a", "best.l", "best.r", "best.score")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    # Compared as it is, so that every task passes on its best phrases only.
-    ranked = scored.withColumn("rank", rank).where(F.col("rank") <= most)
+    # Best of each part first, so that the last step sees a bounded number of phrases per language.
+    rank = lambda *of: F.row_number().over(Window.partitionBy(*of).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    parts = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_PARTS)))
+    best = parts.withColumn("rank", rank("lang", "part")).where(F.col("rank") <= most)
+    ranked = best.withColumn("rank", rank("lang")).where(F.col("rank") <= most)
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
