@@ -9,7 +9,8 @@ are found with the Viterbi algorithm.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -27,6 +28,7 @@ HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
+COMMENT = re.compile("(?s)<!--(?:-?>|.*?(?:--!?>|$))")  # one without an end reaches to the end of the page
 TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
 
 
@@ -36,17 +38,54 @@ class Block(NamedTuple):
     is_main: bool  # as labelled; False on pages without labels
 
 
+class _Open(NamedTuple):
+    """An element whose end has not been seen."""
+
+    tag: str
+    features: frozenset[str]
+    is_main: bool
+    block: int  # place among the open elements of the innermost one that is not inline, itself included; -1 without one
+
+
 class _BlockParser(HTMLParser):
-    """Collects the blocks of a page, closing tags that the page leaves open."""
+    """Collects the blocks of a page, closing tags that the page leaves open.
 
-    def __init__(self) -> None:
+    What is open is also counted, so that a tag or a block costs the same however many
+    elements a page leaves open. Of class and id words only `known` ones are kept.
+    """
+
+    def __init__(self, known: Container[str] | None) -> None:
         super().__init__(convert_charrefs=True)
+        self.known = known
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, frozenset[str], bool]] = []
-        self.hidden = 0
+        self.open: list[_Open] = []
+        self.tags: Counter[str] = Counter()
+        self.around: Counter[str] = Counter()
+        self.hidden = self.main = 0
         self.text: list[str] = []
         self.linked = 0
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return COMMENT.match(self.rawdata, i).end()
+
+    def parse_html_declaration(self, i: int) -> int:
+        return self._after_tag(i)
+
+    def parse_pi(self, i: int) -> int:
+        return self._after_tag(i)
+
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        return end if end >= 0 else self._after_tag(i)
+
+    def parse_endtag(self, i: int) -> int:
+        end = super().parse_endtag(i)
+        return end if end >= 0 or self.cdata_elem else self._after_tag(i)
+
+    def _after_tag(self, i: int) -> int:
+        """Where the markup that begins at `i` ends: behind the next ">", or with the page."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag not in HEAD_PARTS:
             self._close_head(anywhere=tag == "body")
@@ -58,53 +97,64 @@ class _BlockParser(HTMLParser):
             return
         named = dict(attrs)
         words = re.findall("[a-z]+", f"{named.get('class') or ''} {named.get('id') or ''} {named.get('role') or ''}".lower())
-        self.open.append((tag, frozenset(f"name={w}" for w in words) | {f"in={tag}"}, "data-main" in named))
+        features = {f"name={w}" for w in words} | {f"in={tag}"}
+        if self.known is not None:
+            features = {f for f in features if f in self.known}
+        block = len(self.open) if tag not in INLINE else self.open[-1].block if self.open else -1
+        self.open.append(_Open(tag, frozenset(features), "data-main" in named, block))
+        self.tags[tag] += 1
+        for feature in features:
+            self.around[feature] += 1
         self.hidden += tag in HIDDEN
+        self.main += "data-main" in named
 
     def _close_head(self, anywhere: bool = False) -> None:
         """A head without an end tag ends where something begins that cannot stand in it; `anywhere`: also inside its parts."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == "head":
-                self._pop_to(i)
-                return
-            if not anywhere:
-                return
+        if self.open and (anywhere or self.open[-1].tag == "head"):
+            self._close("head")
 
     def _close_before(self, tag: str) -> None:
         """A paragraph ends where the next block begins, an item where its sibling begins."""
-        for i in range(len(self.open) - 1, -1, -1):
-            name = self.open[i][0]
-            if name == "p" or (name == tag and name in CLOSED_BY_NEXT):
-                self._pop_to(i)
-                return
-            if name not in INLINE:
-                return
+        block = self.open[-1].block if self.open else -1
+        if block >= 0 and self.open[block].tag in {"p", tag} & CLOSED_BY_NEXT:
+            self._pop_to(block)
+
+    def _close(self, tag: str) -> None:
+        """End the innermost open element of this name, if any, with all inside it."""
+        if self.tags[tag]:
+            i = len(self.open) - 1
+            while self.open[i].tag != tag:
+                i -= 1
+            self._pop_to(i)
 
     def _pop_to(self, i: int) -> None:
-        self.hidden -= sum(tag in HIDDEN for tag, *_ in self.open[i:])
+        for element in self.open[i:]:
+            self.tags[element.tag] -= 1
+            self.hidden -= element.tag in HIDDEN
+            self.main -= element.is_main
+            for feature in element.features:
+                self.around[feature] -= 1
+                if not self.around[feature]:
+                    del self.around[feature]
         del self.open[i:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self._pop_to(i)
-                return
+        self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if self.hidden and not data.isspace():
             self._close_head()
         if not self.hidden:
             self.text.append(data)
-            if any(tag == "a" for tag, *_ in self.open):
+            if self.tags["a"]:
                 self.linked += len(data)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            around = frozenset().union(*(f for _, f, _ in self.open))
-            self.blocks.append(Block(text, around | _shape(text, self.linked), any(main for *_, main in self.open)))
+            self.blocks.append(Block(text, frozenset(self.around) | _shape(text, self.linked), self.main > 0))
         self.text, self.linked = [], 0
 
     def close(self) -> None:
@@ -123,9 +173,12 @@ def _shape(text: str, linked: int) -> set[str]:
     }
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The text blocks of a page in order; hidden elements and comments have none."""
-    parser = _BlockParser()
+def blocks_of(html: str, known: Container[str] | None = None) -> list[Block]:
+    """The text blocks of a page in order; hidden elements and comments have none.
+
+    With `known`, words in class and id and tags that are not in it give no features.
+    """
+    parser = _BlockParser(known)
     parser.feed(html)
     parser.close()
     return parser.blocks
@@ -210,7 +263,7 @@ def default_model() -> MainTextModel:
 
 def main_text(html: str, model: MainTextModel) -> str:
     """Main blocks of a page in order, joined by one space; empty if there are none."""
-    blocks = blocks_of(html)
+    blocks = blocks_of(html, model.weights)
     return " ".join(b.text for b, keep in zip(blocks, model.label(blocks)) if keep)
 
 

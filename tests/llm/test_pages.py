@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 from clinical_lake.llm import html_extraction, url_filter
 from clinical_lake.llm.labelled_pages import labelled_pages
 
@@ -13,8 +15,11 @@ PAGES = {
     7: "<html><head><meta charset='utf-8'><title>Name</title><style>p {}</style><body><article><p>Real text.</p></article></body></html>",
     8: "<head><title>Name</title><article><p>Real text.</p></article>",
     9: "<head><title>Name</title>\n<noscript><link href='x'><body><article><p>Real text.</p></article>",
+    10: "<article><p>Real <![foo[bar]]>text.</p><?php x ?></article>",
+    11: "<article><p>Real text.</p></article><!-- left open <p>Hidden text.</p>",
+    12: "<article><p>Real <!-->text<!-- a --!>.</p></article><a href='left open",
 }
-TEXTS = {1: "A & B First line here. second", 2: "Real text.", 3: "", 4: "", 5: ("long " * 30_000).strip(), 6: "", 7: "Real text.", 8: "Real text.", 9: "Real text."}
+TEXTS = {1: "A & B First line here. second", 2: "Real text.", 3: "", 4: "", 5: ("long " * 30_000).strip(), 6: "", 7: "Real text.", **{i: "Real text." for i in range(8, 13)}}
 
 
 def test_main_text(spark):
@@ -24,6 +29,20 @@ def test_main_text(spark):
     assert html_extraction.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_unclosed_tags_cost_in_proportion():
+    model = html_extraction.default_model()
+
+    def seconds(page: str) -> float:
+        start = time.process_time()
+        html_extraction.main_text(page, model)
+        return time.process_time() - start
+
+    # Made-up pages: twenty times the tags would take 400 times as long if each looked at all that are open.
+    for part in ("<div>x", "<b>x", "<div class='c{}'>x", "<i></p>x", "<!-- x", "<a "):
+        made = [part.format(chr(97 + i % 26) * (1 + i // 26 % 40)) for i in range(20_000)]
+        assert seconds("".join(made)) < 100 * max(0.01, seconds("".join(made[:1000])))
+
+
 def test_labels_of_pages_with_unseen_text():
     model = html_extraction.default_model()
     pages = [html_extraction.blocks_of(page) for page in labelled_pages(copies=3, seed=77)]
