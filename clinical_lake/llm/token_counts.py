@@ -15,7 +15,8 @@ from __future__ import annotations
 import base64
 import math
 import os
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern published with the vocabulary.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TRIE_NODES = 700_000
+LONG_WORD = 256  # bytes; longer pre-tokens hardly share prefixes and are scored outside the trie
 COUNTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_pre_tokens", pa.int64()), ("n_bytes", pa.int64())])
 
 
@@ -61,6 +63,8 @@ class ForwardTrie:
         """`count` of a pre-token, looked up if it was counted before; at `max_nodes` the trie starts afresh."""
         found = self.known.get(word)
         if found is None:
+            if len(word) > LONG_WORD:
+                return self.count_long(word.encode())
             if self.nodes > max_nodes:
                 self.clear()
             found = self.known[word] = self.count(word.encode())
@@ -81,15 +85,22 @@ class ForwardTrie:
             path.append(node)
         return node[1]
 
-    def _forward(self, word: bytes, end: int, path: list) -> list:
-        """[best score, pieces, children] of the prefix of `word` that ends at `end`."""
+    def count_long(self, word: bytes) -> int:
+        """The same number without storing anything: only prefixes that the next piece can follow are held."""
+        window = deque([self.root], self.longest)
+        for end in range(1, len(word) + 1):
+            window.append(self._forward(word, end, window))
+        return window[-1][1]
+
+    def _forward(self, word: bytes, end: int, path: Sequence[list]) -> list:
+        """[best score, pieces, children] of the prefix of `word` that ends at `end`, after those in `path`."""
         scores = self.scores
-        best, pieces, _ = path[end - 1]
+        best, pieces, _ = path[-1]
         best += scores.get(word[end - 1 : end], self.unknown)
         for start in range(max(0, end - self.longest), end - 1):
             score = scores.get(word[start:end])
             if score is not None:
-                before = path[start]
+                before = path[start - end]
                 score += before[0]
                 if score > best or (score == best and before[1] < pieces):
                     best, pieces = score, before[1]

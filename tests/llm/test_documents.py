@@ -106,6 +106,22 @@ def test_bad_host_takes_its_documents_along(spark):
     assert kept == {i for i, text, _ in rows if i >= 200 and text == good}
 
 
+def test_host_rates_lean_on_those_of_all_hosts(spark):
+    def rates(hosts):
+        rows = [(name, i < bad) for name, (n, bad) in hosts.items() for i in range(n)]
+        judged = host_quality.host_verdicts(spark.createDataFrame(rows, "source string, failed boolean"))
+        return {r.host: r.failure_rate for r in judged.collect()}
+
+    # Hosts that differ by no more than chance all have the common rate, as has a single one.
+    assert rates({"a": (40, 10), "b": (4000, 1000), None: (4, 1)}) == pytest.approx({"a": 0.25, "b": 0.25, None: 0.25})
+    assert rates({"a": (10, 7)}) == pytest.approx({"a": 0.7})
+    hosts = {"a": (100, 90), "b": (100, 10), "c": (10, 9), "d": (50, 20)}
+    mean = sum(bad for _, bad in hosts.values()) / sum(n for n, _ in hosts.values())
+    spread = sum((bad / n - mean) ** 2 - mean * (1 - mean) / n for n, bad in hosts.values()) / len(hosts)
+    weight = max(1.0, mean * (1 - mean) / spread - 1)
+    assert rates(hosts) == pytest.approx({h: (bad + mean * weight) / (n + weight) for h, (n, bad) in hosts.items()})
+
+
 def test_sentencepiece_ids_and_texts(spark, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece_codec.MODEL))
     for r in sentencepiece_codec.encode_texts(_frame(spark, texts)).collect():
@@ -129,13 +145,26 @@ def test_unigram_counts_are_those_of_the_best_segmentation(spark, texts):
             best = {0: (0.0, 0)}
             for end in range(1, n + 1):
                 best[end] = max((best[s][0] + scores[word[s:end]], best[s][1] - 1) for s in range(end) if word[s:end] in scores)
-            assert trie.count(word) == -best[n][1], word
+            assert trie.count(word) == trie.count_long(word) == -best[n][1], word
     whole = {r.doc_id: r for r in token_counts.token_counts(_frame(spark, texts)).collect()}
     small = {r.doc_id: r for r in token_counts.token_counts(_frame(spark, texts), max_trie_nodes=3).collect()}
     assert whole == small and all(r.n_bytes == len((texts[i] or "").encode()) for i, r in whole.items())
     assert all(r.n_bytes >= r.n_tokens >= r.n_pre_tokens for r in whole.values())
 
 
+def test_long_words_are_not_held():
+    # Made-up words of a million letters, and ones that all differ.
+    trie = token_counts.ForwardTrie({b"a": -1.0, b"b": -1.5, b"ab": -2.0})
+    assert trie.pieces("ab" * 500_000, 10**6) == 500_000
+    assert trie.nodes == 1 and not trie.known
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece_codec.MODEL), "rb") as file:
+        codec = sentencepiece_codec.PieceCodec(file.read())
+    for i in range(40):
+        text = f"{i}ab" * 50_000
+        assert codec.encode(text) == codec.processor.encode(text, add_bos=True, add_eos=True)
+        assert sum(len(w) * 4 + len(ids) * 8 for w, ids in codec.known.items()) <= sentencepiece_codec.MAX_KNOWN_BYTES
+
+
 def test_backoff_scores_follow_counts_of_other_occurrences(spark):
     from math import log
 
