@@ -28,7 +28,7 @@ from clinical_lake.llm.frames import utf8_texts
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-MAX_KNOWN_WORDS = 700_000
+MAX_KNOWN_BYTES = 180_000_000  # about what a Python worker spends on known words
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 DIGESTS = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
@@ -51,6 +51,7 @@ class PieceCodec:
         ends_word = "\n" if not any("\n" in piece for piece in self.ids) else ""
         self.words = re.compile("(?s).+" if crossed else f"{ends_word}|{SPACE}*[^{SPACE}{ends_word}]+|{SPACE}+" if ends_word else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.known: dict[str, list[int]] = {}
+        self.known_bytes = 0
         self.compatible = lru_cache(1 << 19)(self._compatible)
 
     def merged(self, text: str) -> list[str]:
@@ -70,29 +71,28 @@ class PieceCodec:
         """The pieces of a word; a character that the vocabulary lacks is a piece of its own."""
         if word in self.scores and self.compatible("", word):
             return [word]
-        lengths = [[1] for _ in word]
+        lengths = [2] * len(word)  # bit n: a piece of n characters begins here
         for end, length in self.automaton.iter(word):
-            lengths[end - length + 1].append(length)
+            lengths[end - length + 1] |= 1 << length
         failed = bytearray(len(word) // 8 + 1)
         found: list[str] = []
-        tried: list[int] = []
-        at, choice = 0, len(lengths[0]) - 1
+        untried: list[int] = []
+        at, left = 0, lengths[0]
         while at < len(word):
             before = found[-1] if found else ""
-            while choice >= 0:
-                end = at + lengths[at][choice]
+            while left:
+                length = left.bit_length() - 1
+                left ^= 1 << length
+                end = at + length
                 if not failed[end >> 3] >> (end & 7) & 1 and self.compatible(before, word[at:end]):
+                    found.append(word[at:end])
+                    untried.append(left)
+                    at, left = end, lengths[end] if end < len(word) else 0
                     break
-                choice -= 1
-            if choice >= 0:
-                found.append(word[at:end])
-                tried.append(choice)
-                at = end
-                choice = len(lengths[at]) - 1 if at < len(word) else 0
             else:
                 failed[at >> 3] |= 1 << (at & 7)
                 at -= len(found.pop())
-                choice = tried.pop() - 1
+                left = untried.pop()
         return found
 
     def _word_ids(self, word: str) -> list[int]:
@@ -113,9 +113,14 @@ class PieceCodec:
             for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
                 found = known.get(word)
                 if found is None:
-                    if len(known) >= MAX_KNOWN_WORDS:
+                    found = self._word_ids(word)
+                    # An entry of a short word takes about 250 bytes; a character up to 4, an id 8.
+                    size = 250 + 4 * len(word) + 8 * len(found)
+                    if self.known_bytes + size > MAX_KNOWN_BYTES:
                         known.clear()
-                    found = known[word] = self._word_ids(word)
+                        self.known_bytes = 0
+                    known[word] = found
+                    self.known_bytes += size
                 ids += found
         ids.append(self.processor.eos_id())
         return ids
