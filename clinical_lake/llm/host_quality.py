@@ -8,6 +8,8 @@ joined back to its documents. Everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,6 @@ MAX_REPEAT_PERCENT = 20
 MAX_SYMBOLS_PER_WORD = 0.5
 MAX_DUP_LINE_SHARE = 0.3
 MAX_HOST_FAILURE_RATE = 0.5
-# Weight of the prior, in documents, when the rates of the hosts do not differ by more than chance.
-MAX_PRIOR_WEIGHT = 1_000.0
 
 
 def repeated_words(words: Column, window: int = WINDOW) -> Column:
@@ -87,18 +87,16 @@ def with_failures(measured: DataFrame) -> DataFrame:
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
-    """Prior (failures, passes) fitted by moments to (documents, failures) of all hosts.
+    """Prior (mean failure rate, weight in documents) fitted by moments to (documents, failures) of all hosts.
 
-    The spread between hosts beyond chance sets the weight of the prior. Without any such
-    spread, as with one host, the weight is `MAX_PRIOR_WEIGHT`.
+    The spread between hosts beyond chance sets the weight. Without any such spread, as
+    with one host, it is infinite: then nothing but chance tells the hosts apart.
     """
     rate = F.col("failures") / F.col("documents")
-    total = hosts.agg(F.sum("failures") / F.sum("documents"), F.count(F.lit(1))).first()
-    mean = min(max(total[0] or 0.0, 1e-6), 1 - 1e-6)
+    mean = hosts.agg(F.sum("failures") / F.sum("documents")).first()[0] or 0.0
     chance = F.lit(mean * (1 - mean)) / F.col("documents")
     spread = hosts.agg(F.avg((rate - mean) * (rate - mean) - chance)).first()[0] or 0.0
-    weight = min(MAX_PRIOR_WEIGHT, max(1.0, mean * (1 - mean) / spread - 1)) if spread > 0 else MAX_PRIOR_WEIGHT
-    return mean * weight, (1 - mean) * weight
+    return mean, max(1.0, mean * (1 - mean) / spread - 1) if spread > 0 else math.inf
 
 
 def host_verdicts(failures: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE) -> DataFrame:
@@ -108,8 +106,9 @@ def host_verdicts(failures: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE)
             F.count(F.lit(1)).alias("documents"), F.count_if("failed").alias("failures")
         )
     )
-    bad, good = beta_prior(hosts)
-    rate = (F.col("failures") + bad) / (F.col("documents") + bad + good)
+    mean, weight = beta_prior(hosts)
+    own_share = F.col("documents") / (F.col("documents") + F.lit(weight))
+    rate = mean + own_share * (F.col("failures") / F.col("documents") - mean)
     return hosts.withColumn("failure_rate", rate).withColumn("host_rejected", rate > max_rate)
 
 
