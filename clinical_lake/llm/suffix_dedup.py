@@ -32,6 +32,7 @@ LENGTH = 100
 MAX_HELD = 200_000  # passages a task remembers to settle copies
 SHARD_BYTES = 1 << 19
 MAX_PASSAGES = 2_000  # of one minimizer, before it is dealt out again
+MAX_COMPARED = 8  # bytes compared around minimizers for each byte of their passages
 LAST_SEED = 6
 PASSAGES = pa.schema([("shard", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stop", pa.int64()), ("passage", pa.binary())])
 PASSAGE_COLUMNS = "shard long, doc_id long, start long, stop long, passage binary"
@@ -217,7 +218,9 @@ def may_match(found: list[bytes], length: int, seed: int) -> Iterator[tuple[byte
 
     Such a string lies around the minimizer, so what a passage shares to its left and to
     its right with any others must add up to its length. A passage that has the minimizer
-    more than once may also repeat itself and stays whole.
+    more than once may also repeat itself and stays whole. Periodic text can have it nearly
+    everywhere; then all passages stay whole, as comparing around each place would cost more
+    than sorting them.
     """
     if len(found) < 2:
         yield from ((p, 0, len(p)) for p in found if _may_repeat_itself(p, length))
@@ -226,6 +229,9 @@ def may_match(found: list[bytes], length: int, seed: int) -> Iterator[tuple[byte
     at = int(hashes.argmin())
     minimizer = found[0][at : at + _k(length)]
     places = [_places(p, minimizer) for p in found]
+    if sum(len(p) * len(at) for p, at in zip(found, places)) > MAX_COMPARED * sum(map(len, found)):
+        yield from ((p, 0, len(p)) for p in found)
+        return
     around = [(p, i) for p, at in zip(found, places) for i in at]
     right = iter(_reach([p[i:] for p, i in around]))
     left = iter(_reach([p[:i][::-1] for p, i in around]))

@@ -41,6 +41,7 @@ def _corpus() -> dict[int, str | None]:
     shared = [text(30) for _ in range(4)]
     docs: dict[int, str | None] = {i: text(rng.randint(0, 60)) + rng.choice(shared) + text(rng.randint(0, 40)) for i in range(60)}
     docs |= {100 + i: docs[i] for i in range(5)} | {200 + i: docs[7][: 150 + i] + text(9) for i in range(20)}
+    docs |= {310: "-=" * 900, 311: "+" + "-=" * 700 + text(20), 312: "-=" * 400}
     docs |= {300: "abc, " * 60, 301: "z" * 500, 302: None, 303: "", 304: "short", 305: "z" * 99, 306: shared[0] * 3}
     for i in range(400, 440, 2):  # the second of these only matches around the second of two equal parts of the first
         part, end = text(11), text(30)
