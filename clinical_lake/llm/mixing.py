@@ -2,17 +2,16 @@
 
 A classifier trained on labelled documents gives each document a probability for each
 domain. Document rates (expected copies) are then fitted so that the expected tokens per
-domain match the targets while rates stay as close to 1 as they can: least squares under
-bounded rates. Each domain has a price; a document's rate is 1 less the prices of its
-domains, projected onto the bounds. Prices climb the dual problem in gradient steps scaled
-by its curvature. A step needs only a few sums over all documents.
+domain match the targets: least squares over nonnegative rates by projected gradient
+steps from a rate of 1. A step moves each rate by the same few weights times its
+probabilities and needs only a few sums over all documents. Past steps are replayed on each
+row, so rates need not be stored between them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -29,10 +28,10 @@ DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
 MAX_LABELLED = 20_000  # training documents; more add little to a linear model
 FEATURES = 1 << 14
-MAX_REPEAT = 10.0  # average copies of a scarce domain's documents
-TOLERANCE = 1e-4  # error of a domain's tokens, as a share of its own target
-SLACK = 1e-3  # residual that a price of 1 leaves, as a share of the domain's own target
-MIN_STEP = 1e-3
+TOLERANCE = 1e-3  # error of a domain's tokens, as a share of its own target
+LEAST_GAIN = 0.1  # share of the squared error that a step must remove for another one to follow
+CAUTION = 0.01  # weight of documents whose rates have met their bounds in the length of a step
+STORE_EVERY = 20  # steps replayed on each row before rates are stored
 
 
 def domain_label(quality: Column, toxic: Column) -> Column:
@@ -81,34 +80,15 @@ def domain_posteriors(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
     return scored.select("doc_id", "source", "text_key", "n_tokens", posterior.alias("posterior"))
 
 
-def _dot(posterior: Column, weights: Iterable[float]) -> Column:
-    """The weights' average under a posterior; 0 if that is null."""
-    return F.coalesce(sum((F.get(posterior, F.lit(k)) * F.lit(float(w)) for k, w in enumerate(weights)), F.lit(0.0)), F.lit(0.0))
-
-
-def _rate(pressure: Column, most: float) -> Column:
-    """The allowed rate closest to 1 - pressure."""
-    return F.least(F.lit(float(most)), F.greatest(F.lit(0.0), F.lit(1.0) - pressure))
-
-
-def _sums(members: DataFrame, prices: np.ndarray, most: float) -> tuple[float, np.ndarray, np.ndarray]:
-    """At these prices: the cost of all rates, the tokens per domain, and how fast these fall as prices rise."""
-    pressed = members.select("n_tokens", "posterior", _dot(F.col("posterior"), prices).alias("pressure"))
-    pressed = pressed.withColumn("rate", _rate(F.col("pressure"), most))
-    rate, n = F.col("rate"), F.col("n_tokens")
-    tokens = [n * F.get("posterior", F.lit(k)) for k in range(len(DOMAINS))]
-    moving = F.when(rate == 1 - F.col("pressure"), 1.0).otherwise(0.0)
-    pairs = list(combinations_with_replacement(range(len(DOMAINS)), 2))
-    found = pressed.agg(
-        F.sum(n * ((rate - 1) * (rate - 1) / 2 + rate * F.col("pressure"))),
-        *(F.sum(rate * t) for t in tokens),
-        *(F.sum(moving * tokens[i] * F.get("posterior", F.lit(j))) for i, j in pairs),
-    ).first()
-    cost, *sums = (x or 0.0 for x in found)
-    slopes = np.zeros((len(DOMAINS), len(DOMAINS)))
-    for (i, j), slope in zip(pairs, sums[len(DOMAINS) :]):
-        slopes[i, j] = slopes[j, i] = slope
-    return cost, np.array(sums[: len(DOMAINS)]), slopes
+def _tokens_and_overlap(members: DataFrame, rate: Column, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens per domain at these rates, and tokens per pair of domains of documents whose rates lie within their bounds."""
+    domains = range(len(DOMAINS))
+    member = [F.coalesce(F.get("posterior", F.lit(k)), F.lit(0.0)) for k in domains]
+    rated = members.select("n_tokens", "posterior", rate.alias("now"))
+    free = F.when((F.col("now") > 0) & (F.col("now") < most), F.col("n_tokens")).otherwise(0)
+    sums = [F.col("now") * F.col("n_tokens") * p for p in member] + [free * p * q for p in member for q in member]
+    found = np.array([x or 0.0 for x in rated.agg(*map(F.sum, sums)).first()])
+    return found[: len(domains)], found[len(domains) :].reshape(len(domains), -1)
 
 
 def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, max_copies: float = math.inf) -> DataFrame:
@@ -116,37 +96,35 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float] = TARGETS, max_co
 
     `targets` are the domains' shares of all tokens. Their total is such that the domain
     with the largest share is used once on average, so that a scarce domain does not thin
-    out the others: it is repeated instead, at most `MAX_REPEAT` times on average, and what
-    it lacks beyond that stays missing. No rate exceeds `max_copies` (at least 1); with 1,
-    documents that are kept or dropped meet the targets. A domain's residual counts relative
-    to its own target, or to the tokens it has if none are wanted. Where targets contradict
-    each other, as when clean documents look slightly toxic, the residuals are balanced.
+    out the others: it is repeated instead. No rate exceeds `max_copies` (at least 1); with 1,
+    documents that are kept or dropped meet the targets. A domain without any tokens has no
+    target, and a document without a posterior has rate 1.
+
+    Errors are weighed by how far rates must move to mend them, which makes a full step
+    exact where no rate meets its bounds. Where targets contradict each other, as when clean
+    documents look slightly toxic, steps end once they gain little, with rates still near 1.
     """
-    _, present, _ = found = _sums(members, np.zeros(len(DOMAINS)), max_copies)
+    present, overlap = _tokens_and_overlap(members, F.lit(1.0), math.inf)
     shares = [targets.get(d, 0.0) for d in DOMAINS]
-    largest, used = max((share, have) for share, have in zip(shares, present))
+    largest, used = max(zip(shares, present))
     total = used / largest if largest else 0.0
-    wanted = np.array([min(share * total, min(MAX_REPEAT, max_copies) * have) for share, have in zip(shares, present)])
-    scale = np.where(wanted > 0, wanted, np.maximum(present, 1.0))
-    prices = np.zeros(len(DOMAINS))
-    gain = lambda prices, cost: cost - prices @ wanted - SLACK / 2 * (scale @ prices**2)
+    wanted = np.array([min(share * total, max_copies * have) if have else 0.0 for share, have in zip(shares, present)])
+    scale = np.where(wanted > 0, wanted, present)
+    weights = step = np.linalg.pinv(overlap, hermitian=True)
+    rate, reached, error, steps = F.lit(1.0), present, math.inf, 0
     while True:
-        cost, reached, slopes = found
-        ascent = reached - wanted - SLACK * scale * prices
-        if np.all(np.abs(ascent) <= TOLERANCE * scale):
-            break
-        move = np.linalg.solve(slopes + SLACK * np.diag(scale), ascent)
-        now, length = gain(prices, cost), 1.0
-        # A full step may pass the bounds of many rates; shorten it until it pays.
-        while length > MIN_STEP:
-            found = _sums(members, prices + length * move, max_copies)
-            if gain(prices + length * move, found[0]) >= now + 1e-4 * length * (ascent @ move):
-                break
-            length /= 2
-        else:  # nothing to gain beyond rounding errors
-            break
-        prices = prices + length * move
-    return members.withColumn("rate", _rate(_dot(F.col("posterior"), prices), max_copies))
+        missing = wanted - reached
+        before, error = error, missing @ weights @ missing
+        if np.all(np.abs(missing) <= TOLERANCE * scale) or error > (1 - LEAST_GAIN) * before:
+            return members.withColumn("rate", rate)
+        moves = [F.coalesce(F.get("posterior", F.lit(k)), F.lit(0.0)) * F.lit(float(w)) for k, w in enumerate(step @ missing)]
+        rate = F.least(F.lit(float(max_copies)), F.greatest(F.lit(0.0), sum(moves, rate)))
+        steps += 1
+        if steps % STORE_EVERY == 0:
+            members = materialize(members.withColumn("rate", rate))
+            rate = F.col("rate")
+        reached, free = _tokens_and_overlap(members, rate, max_copies)
+        step = np.linalg.pinv(free + CAUTION * overlap, hermitian=True)
 
 
 def mix_documents(

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pytest
 import sentencepiece
 import xxhash
@@ -224,6 +225,29 @@ def test_scarce_domains_meet_their_own_targets(spark):
     assert used[2] <= 0.005 * 9
 
 
+def test_rates_are_the_closest_to_one_that_meet_the_targets(spark):
+    # Made-up posteriors near those wanted, so that no rate meets its bounds.
+    rng = np.random.default_rng(5)
+    p = rng.dirichlet([6, 3, 2], 300)
+    n = rng.integers(1, 500, 300)
+    members = spark.createDataFrame([(i, int(n[i]), p[i].tolist()) for i in range(300)], "doc_id long, n_tokens long, posterior array<double>")
+    targets = {"clean": 0.5, "low_quality": 0.3, "toxic": 0.2}
+    wanted = (n @ p)[0] / 0.5 * np.array(list(targets.values()))
+    root = np.sqrt(n)
+    closest = 1 + np.linalg.lstsq((root[:, None] * p).T, wanted - n @ p, rcond=None)[0] / root
+    assert closest.min() > 0
+    got = {r.doc_id: r.rate for r in mixing.fit_rates(members, targets).collect()}
+    assert [got[i] for i in range(300)] == pytest.approx(closest.tolist(), rel=1e-6)
+
+
+def test_a_scarce_domain_is_repeated_as_often_as_its_target_asks(spark):
+    # Made up: one low-quality document in a thousand.
+    rows = [(i, 10, [float(i > 0), float(i == 0), 0.0]) for i in range(1000)]
+    members = spark.createDataFrame(rows, "doc_id long, n_tokens long, posterior array<double>")
+    rates = {r.doc_id: r.rate for r in mixing.fit_rates(members).collect()}
+    assert rates[0] == pytest.approx(999 * 3 / 97, rel=0.002) and rates[5] == pytest.approx(1)
+
+
 def test_documents_kept_once_meet_the_targets(spark):
     # Made up: 77 % clean, 11 % low-quality and 12 % toxic documents of equal length.
     kinds = [0] * 770 + [1] * 110 + [2] * 120
