@@ -60,6 +60,8 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
     all that start by its end, less those that ended before its start. Starts and ends are counted
     per point first, so a key costs one row per point in time, however many intervals it has.
     Intervals with a null key meet none.
+
+    There are up to twice as many points as intervals, so neither side of the joins is ever broadcast.
     """
     keys = list(keys)
     point = F.inline(F.array(
@@ -72,6 +74,6 @@ def count_overlaps(intervals: DataFrame, keys: Sequence[str], start: str, end: s
     counts = points.select(
         *keys, "point", F.sum("starts").over(so_far).alias("started"), (F.sum("ends").over(so_far) - F.col("ends")).alias("ended")
     )
-    met = intervals.join(counts.select(*keys, F.col("point").alias(end), "started"), [*keys, end], "left")
-    met = met.join(counts.select(*keys, F.col("point").alias(start), "ended"), [*keys, start], "left")
+    at = lambda column, count: counts.select(*keys, F.col("point").alias(column), count).hint("merge")
+    met = intervals.join(at(end, "started"), [*keys, end], "left").join(at(start, "ended"), [*keys, start], "left")
     return met.select(*intervals.columns, F.coalesce(F.col("started") - F.col("ended") - 1, F.lit(0)).cast("long").alias(name))

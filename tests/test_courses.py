@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
 from clinical_lake import queries as Q
@@ -190,3 +191,11 @@ def test_overlaps_of_nothing_and_of_equal_intervals(spark):
     got = sorted((r.b, r.n) for r in count_overlaps(same, ["k"], "a", "b", "n").collect())
     assert got == [(3, 0), (3, 2), (3, 2), (3, 2), (4, 0)]
     assert count_overlaps(same.limit(0), ["k"], "a", "b", "n").count() == 0
+
+
+def test_overlap_counts_are_not_broadcast(spark):
+    """Spark takes the counts of a well compressed table for small, but there are as many as intervals."""
+    orders = spark.range(50).select((F.col("id") % 5).alias("k"), F.col("id").alias("a"), (F.col("id") + 7).alias("b"))
+    met = count_overlaps(orders, ["k"], "a", "b", "n")
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert {(r.a, r.n) for r in met.collect()} == {(i, (i >= 5) + (i < 45)) for i in range(50)}
