@@ -11,9 +11,12 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
 from clinical_lake import queries as Q
+from clinical_lake.plans.models import patient_lab_clusters
+from clinical_lake.settings import KEY_LAB_TESTS
 
 AS_OF = dt.datetime(2026, 1, 1)
 FOLDER = "odd"
@@ -390,3 +393,22 @@ def test_profiles_agree_with_the_audits(spark, source):
         assert 0 <= r["parsed_count"] <= r["value_count"]
         if r["shape"] in ("null", "other"):
             assert r["parsed_count"] == 0
+
+
+def test_patient_clusters_compute_their_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def read(value):
+        seen.add(1)
+        return value
+
+    group = F.col("id") % 4
+    values = [(group * 100 + F.col("id") % 3).cast("double").alias(t.lower()) for t in KEY_LAB_TESTS[1:]]
+    pivot = spark.range(60).select(
+        F.col("id").alias("patient_id"), read((group * 50).cast("double")).alias(KEY_LAB_TESTS[0].lower()), *values
+    )
+    found = patient_lab_clusters(pivot).collect()
+    assert seen.value == 60
+    assert len(found) == 60
+    assert len({(r.patient_id % 4, r.cluster) for r in found}) == len({r.patient_id % 4 for r in found})
