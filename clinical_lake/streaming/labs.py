@@ -1,7 +1,7 @@
 """Lab results as a stream: ingest with survivorship, critical alerts, live roll-ups.
 
 The lab feed is read with Structured Streaming's file source (declared schema, files in
-arrival order, a bounded number per micro-batch). Each micro-batch is cleaned with the
+arrival order, a bounded amount of data per micro-batch). Each micro-batch is cleaned with the
 same expressions as the batch cleaner and merged into key-bucketed tables by
 `foreachBatch`. The stream's checkpoint records which files were consumed; the merges
 are idempotent per batch id, so a stop at any point followed by a restart neither loses
@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinical_lake.operators.keyed_store import KeyedStore, is_committed
+from clinical_lake.operators.materialize import materialize
 from clinical_lake.operators.survivorship import non_null_count
 from clinical_lake.plans import cleaning as C
 from clinical_lake.plans import master
 from clinical_lake.plans.risk import lab_bounds, outside_critical
 from clinical_lake.sources.feeds import ORDINAL_FILE, ORDINAL_ROW, RAW_SCHEMAS
 
+# Files that one micro-batch takes on by default. Each merge rewrites what is stored, so many small ones cost far more.
+BATCH_BYTES = 2**30
+
 LAB_SCHEMA = T.StructType(
     [
         T.StructField("lab_result_id", T.StringType()),
@@ -106,13 +110,13 @@ def table_files(spark: SparkSession, source_dir: str, name: str) -> FeedFiles:
     return FeedFiles(source_dir, f"{name}.parquet")
 
 
-def lab_stream(spark: SparkSession, feed: FeedFiles, files_per_batch: int = 1) -> DataFrame:
-    """The raw lab feed as a stream, oldest files first, with each row's file ordinal."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS["site_gamma_lab_results"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-    )
+def lab_stream(spark: SparkSession, feed: FeedFiles, files_per_batch: int | None = None) -> DataFrame:
+    """The raw lab feed as a stream, oldest files first, with each row's file ordinal.
+
+    A micro-batch takes BATCH_BYTES of files, however many they are, or `files_per_batch` of them.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(RAW_SCHEMAS["site_gamma_lab_results"]).option(*limit).option("latestFirst", "false")
     if feed.glob:
         reader = reader.option("pathGlobFilter", feed.glob)
     stream = reader.parquet(feed.folder)
@@ -163,7 +167,7 @@ def run_to_completion(query) -> None:
         raise query.exception()
 
 
-def stream_lab_ingest(spark: SparkSession, feed: FeedFiles, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
+def stream_lab_ingest(spark: SparkSession, feed: FeedFiles, paths: StreamPaths, files_per_batch: int | None = None) -> DataFrame:
     """Ingest the whole available feed; returns the lab table."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, batch, batch_id, paths)
@@ -180,7 +184,7 @@ def stream_lab_ingest(spark: SparkSession, feed: FeedFiles, paths: StreamPaths,
 
 
 def stream_critical_lab_alerts(
-    spark: SparkSession, feed: FeedFiles, lab_ranges: DataFrame, paths: StreamPaths, files_per_batch: int = 1
+    spark: SparkSession, feed: FeedFiles, lab_ranges: DataFrame, paths: StreamPaths, files_per_batch: int | None = None
 ) -> DataFrame:
     """One alert per lab id whose first version in the feed is outside its critical bounds.
 
@@ -214,7 +218,7 @@ def stream_critical_lab_alerts(
             ORDINAL_FILE,
             ORDINAL_ROW,
         )
-        store.merge(spark, versions, _earlier, paths.staging("first_versions"), batch_id)
+        store.merge(spark, materialize(versions), _earlier, paths.staging("first_versions"), batch_id)
 
     query = (
         lab_stream(spark, feed, files_per_batch)
@@ -230,7 +234,7 @@ def stream_critical_lab_alerts(
 
 
 def stream_patient_lab_rollup(
-    spark: SparkSession, feed: FeedFiles, paths: StreamPaths, files_per_batch: int = 1
+    spark: SparkSession, feed: FeedFiles, paths: StreamPaths, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep per-patient lab roll-ups current as results arrive.
 

@@ -187,3 +187,20 @@ def test_incremental_master_equals_rebuild(spark, data_dir, scratch_dir):
                 assert abs(a - b) <= 1e-9 * max(1.0, abs(b)), (pid, c, a, b)
             else:
                 assert a == b, (pid, c, a, b)
+
+
+STREAMS = {
+    "alerts": lambda spark, feed, ranges, paths: ST.stream_critical_lab_alerts(spark, feed, ranges, paths),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_small_files_share_a_micro_batch(spark, data_dir, scratch_dir, name):
+    source = os.path.join(data_dir, SMALL)
+    folder = os.path.join(scratch_dir, "labs")
+    spark.read.parquet(os.path.join(source, "site_gamma_lab_results.parquet")).repartition(3).write.parquet(folder)
+    paths = ST.StreamPaths(os.path.join(scratch_dir, "stream"))
+    found = STREAMS[name](spark, ST.FeedFiles(folder), Q.ClinicalTables(spark, source).lab_ranges, paths)
+    assert found.count() > 0
+    assert os.listdir(os.path.join(paths.checkpoint(name), "commits")).count("0") == 1
+    assert "1" not in os.listdir(os.path.join(paths.checkpoint(name), "commits"))
