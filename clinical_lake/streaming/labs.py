@@ -130,9 +130,9 @@ def _lab_store(paths: StreamPaths) -> KeyedStore:
 
 
 def _batch_survivors(batch: DataFrame) -> DataFrame:
-    """The batch's most complete row per id (earliest on ties) with its completeness."""
+    """The batch's most complete row per id (earliest on ties) with its completeness, cleaned once for all uses."""
     cleaned = C.clean_lab_results(batch)
-    return cleaned.survivors.withColumn("__score", non_null_count(C.LAB_COLUMNS).cast("int"))
+    return materialize(cleaned.survivors.withColumn("__score", non_null_count(C.LAB_COLUMNS).cast("int")))
 
 
 def _earlier(stored, incoming):
