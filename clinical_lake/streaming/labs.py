@@ -263,7 +263,7 @@ def stream_patient_lab_rollup(
         current = stored.join(affected, stored["patient_id"].eqNullSafe(affected["__pid"]), "left_semi")
         rollups.merge(
             spark,
-            master.lab_rollup(current),
+            materialize(master.lab_rollup(current)),
             lambda s, i: F.lit(True),
             paths.staging("lab_rollup"),
             batch_id,

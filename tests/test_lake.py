@@ -192,6 +192,7 @@ def test_incremental_master_equals_rebuild(spark, data_dir, scratch_dir):
 STREAMS = {
     "alerts": lambda spark, feed, ranges, paths: ST.stream_critical_lab_alerts(spark, feed, ranges, paths),
     "ingest": lambda spark, feed, ranges, paths: ST.stream_lab_ingest(spark, feed, paths),
+    "rollup": lambda spark, feed, ranges, paths: ST.stream_patient_lab_rollup(spark, feed, paths),
 }
 
 
