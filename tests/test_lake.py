@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinical_lake import queries as Q
+from clinical_lake.plans import cleaning as C
 from clinical_lake.plans import incremental as INC
 from clinical_lake.plans import lake as L
 from clinical_lake.session import LAKE_ROOT_CONF
@@ -206,3 +207,19 @@ def test_small_files_share_a_micro_batch(spark, data_dir, scratch_dir, name):
     assert found.count() > 0
     assert os.listdir(os.path.join(paths.checkpoint(name), "commits")).count("0") == 1
     assert "1" not in os.listdir(os.path.join(paths.checkpoint(name), "commits"))
+
+
+def test_incremental_master_reads_a_batch_once(spark, data_dir, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def read(value):
+        seen.add(1)
+        return value
+
+    raw = Q.ClinicalTables(spark, os.path.join(data_dir, SMALL)).raw("medications_log")
+    job = INC.IncrementalMaster(spark, os.path.join(scratch_dir, "incremental"))
+    job.apply({"medications_log": raw.withColumn("route", read("route"))}, 0)
+    assert seen.value == raw.count()
+    ids = C.clean_medications(raw).table.where("patient_id IS NOT NULL").select("patient_id").distinct()
+    assert job.master().count() == ids.count()
