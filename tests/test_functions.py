@@ -92,3 +92,14 @@ def test_diabetes_threshold_and_double_flag(spark):
     no_patients = spark.createDataFrame([], "patient_id string")
     flagged = risk.flagged_records(no_patients, no_patients, negatives, criticals)
     assert sorted(r["record_id"] for r in flagged.collect()) == ["L1", "L2", "L3"]
+
+
+def test_cleaning_calls_python_once_per_row(spark):
+    # Made-up cells: plain ones, and ones that each step has to change.
+    cells = ["plain text", "a  b", " a", "a\n", "ﬁne", "Ã©", "N/A", "", None, "x y", "tab\tbed", "\x7f"]
+    df = spark.createDataFrame([(c, "other", c) for c in cells], "a string, b string, c string")
+    cleaned = clean_text_columns(df, ["a", "b", "c"])
+    want = ["plain text", "a b", "a", "a", "fine", "é", None, None, None, "x y", "tab bed", "\x7f"]
+    assert [tuple(r) for r in cleaned.collect()] == [(w, "other", w) for w in want]
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan
