@@ -186,6 +186,37 @@ def test_backoff_scores_see_more_than_the_word_before(spark):
     assert got[0] > got[9] + 0.1
 
 
+def test_backoff_scores_do_not_depend_on_how_words_are_dealt_out(spark, texts):
+    from math import log
+
+    words = [(t or "").encode().lower().split() for t in [*texts, texts[0]]]
+    for order in (1, 2, 3, 4):
+        grams = [[tuple([b""] * (order - 1) + w)[i : i + order] for i in range(len(w))] for w in words]
+        seen = [Counter(g[order - n :] for doc in grams for g in doc) for n in range(order + 1)]
+        before = [Counter(g[order - n : -1] for doc in grams for g in doc) for n in range(order + 1)]
+
+        def score(g):
+            if len(g) == 1:
+                return log(max(seen[1][g] - 1, 0.5) / (seen[0][()] - 1))
+            n = seen[len(g)][g]
+            return log((n - 1) / (before[len(g)][g[:-1]] - 1)) if n > 1 else log(0.4) + score(g[1:])
+
+        for common, shard in ((backoff_lm.COMMON_WORDS, backoff_lm.SHARD_WORDS), (5, 50), (0, 500)):
+            scored = backoff_lm.backoff_scores(_frame(spark, texts), order=order, common_words=common, shard_words=shard).collect()
+            assert len(scored) == len(texts)
+            for r in scored:
+                assert r.log_score == pytest.approx(sum(map(score, grams[r.doc_id])) * (2 if r.doc_id == 0 else 1))
+
+
+def test_backoff_scores_move_few_bytes_a_word():
+    rng = np.random.default_rng(1)
+    words = np.minimum(rng.zipf(1.3, 1 << 18), 1 << 20).astype(np.int64)
+    columns = np.stack([np.arange(len(words)) // 400, np.ones(len(words), np.int64), np.roll(words, 2), np.roll(words, 1), words])
+    block = backoff_lm._pack(columns)
+    assert len(block) < 8 * len(words)
+    assert (backoff_lm._unpack(block, *columns.shape) == columns).all()
+
+
 def test_mixing_reaches_targets_and_tells_domains_apart(spark):
     rng = random.Random(6)
     words = [f"word{i}" for i in range(200)]
