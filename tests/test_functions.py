@@ -103,3 +103,16 @@ def test_cleaning_calls_python_once_per_row(spark):
     assert [tuple(r) for r in cleaned.collect()] == [(w, "other", w) for w in want]
     plan = cleaned._jdf.queryExecution().executedPlan().toString()
     assert "pythonUDF0" in plan and "pythonUDF1" not in plan
+
+
+def test_cleaning_keeps_generated_methods_small_enough_to_be_compiled(spark):
+    conf = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(conf)
+    df = spark.createDataFrame([("a",)], "c string")
+    try:
+        for limit, kept in (("65535", 8000), ("5000", 5000)):
+            spark.conf.set(conf, limit)
+            clean_text_columns(df, ["c"])
+            assert int(spark.conf.get(conf)) == kept
+    finally:
+        spark.conf.set(conf, before)
