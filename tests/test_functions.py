@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clinical_lake.functions.dates import DASH_DAY_FIRST, parse_date
-from clinical_lake.functions.text import clean_text_columns
+from clinical_lake.functions.text import clean_text_columns, odd_cells
 from clinical_lake.functions.values import parse_boolean, parse_decimal
 from clinical_lake.plans import risk, stats
 
@@ -116,3 +117,16 @@ def test_cleaning_keeps_generated_methods_small_enough_to_be_compiled(spark):
             assert int(spark.conf.get(conf)) == kept
     finally:
         spark.conf.set(conf, before)
+
+
+def test_cleaning_matches_no_patterns_cell_by_cell_in_the_plan(spark):
+    cleaned = clean_text_columns(spark.createDataFrame([("a", "b")], "a string, b string"), ["a", "b"])
+    plan = cleaned._jdf.queryExecution().executedPlan().toString().lower()
+    assert "rlike" not in plan and "regexp_replace" not in plan
+
+
+def test_only_odd_cells_are_cleaned_one_by_one():
+    # Made-up cells, cut out of a longer column as Arrow may hand them over.
+    cells = pa.array(["cut off ", "plain text", None, "two  spaces", "", "end ", " start", "tab\tbed", "é", "x"]).slice(1)
+    assert odd_cells(cells).tolist() == [2, 4, 5, 6, 7]
+    assert odd_cells(pa.array([None, None], pa.string())).tolist() == []
