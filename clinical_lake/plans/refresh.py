@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clinical_lake.operators.materialize import materialize
 from clinical_lake.plans import charts, coding, master, risk, stats
 from clinical_lake.plans import cleaning as C
 from clinical_lake.plans import lake as L
@@ -83,11 +84,16 @@ def analytics_tables(
     built = L.read_refined(spark, zones, "patient_master")
     lookups = ClinicalTables(spark, source_dir)
     ranges, genes, chapters = lookups.lab_ranges, lookups.genes, lookups.chapters
-    ages = risk.age_out_of_bounds(built, as_of)
-    stays = risk.discharge_before_admission(built)
-    negatives = risk.negative_lab_values(labs)
-    criticals = risk.critical_lab_values(labs, ranges)
-    flagged = risk.flagged_records(ages, stays, negatives, criticals)
+    hits = {
+        "ages": risk.age_out_of_bounds(built, as_of),
+        "stays": risk.discharge_before_admission(built),
+        "negatives": risk.negative_lab_values(labs),
+        "criticals": risk.critical_lab_values(labs, ranges),
+    }
+    # Each rule's few hits are published, flagged and counted: found once, not once per use.
+    found = L.run_concurrently({name: (lambda h=h: materialize(h)) for name, h in hits.items()})
+    ages, stays, negatives, criticals = (found[name] for name in hits)
+    flagged = materialize(risk.flagged_records(ages, stays, negatives, criticals))
     lab_stats = stats.lab_statistics(labs, ranges)
     counts = stats.demographic_counts(built)
     mapped = coding.map_icd_chapters(diagnoses, chapters)

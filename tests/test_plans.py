@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from clinical_lake import queries as Q
 from clinical_lake.operators.survivorship import most_complete_per_key
+from clinical_lake.plans import ingest
+from clinical_lake.plans import lake as L
+from clinical_lake.plans import refresh as R
+from clinical_lake.plans.tables import ClinicalTables
+from clinical_lake.settings import DEFAULT_AS_OF
 
 
 def _plan(df) -> str:
@@ -57,3 +62,11 @@ def test_lab_partition_filter_prunes_and_pushes(spark, data_dir, scratch_dir):
         assert "ReadSchema: struct<lab_result_id:string,test_value:double>" in plan
     finally:
         spark.conf.unset("spark.clinical_lake.lakeRoot")
+
+
+def test_anomalies_are_counted_from_published_hits(spark, data_dir, scratch_dir):
+    source, zones = os.path.join(data_dir, "sf0.001"), L.LakeZones(os.path.join(scratch_dir, "lake"))
+    R.refresh_refined(spark, source, zones, L.utc_now())
+    tables = R.analytics_tables(spark, zones, source, DEFAULT_AS_OF)
+    for name in ("flagged_records", "anomaly_summary"):
+        assert "refined/lab_results" not in _plan(tables[name])
