@@ -70,3 +70,9 @@ def test_anomalies_are_counted_from_published_hits(spark, data_dir, scratch_dir)
     tables = R.analytics_tables(spark, zones, source, DEFAULT_AS_OF)
     for name in ("flagged_records", "anomaly_summary"):
         assert "refined/lab_results" not in _plan(tables[name])
+
+
+def test_integration_audit_cleans_each_feed_once(spark, data_dir):
+    plan = _plan(Q.integration_audit(spark, os.path.join(data_dir, "sf0.001")))
+    for feed, scans in {"site_alpha_patients": 0, "site_beta_patients": 0, "site_gamma_lab_results": 1}.items():
+        assert len([line for line in plan.splitlines() if line.startswith("Location") and feed in line]) == scans
