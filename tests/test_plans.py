@@ -76,3 +76,20 @@ def test_integration_audit_cleans_each_feed_once(spark, data_dir):
     plan = _plan(Q.integration_audit(spark, os.path.join(data_dir, "sf0.001")))
     for feed, scans in {"site_alpha_patients": 0, "site_beta_patients": 0, "site_gamma_lab_results": 1}.items():
         assert len([line for line in plan.splitlines() if line.startswith("Location") and feed in line]) == scans
+
+
+def test_care_episodes_move_only_patients_and_dates(spark, data_dir):
+    plan = _plan(Q.care_episodes(spark, os.path.join(data_dir, "sf0.001")))
+    moved = [line for line in plan.splitlines() if line.startswith("Input") or line.startswith("Functions")]
+    winners = [line for line in moved if "partial_min(struct" in line]
+    assert len(winners) >= 5
+    assert not any(name in line for line in winners for name in ("ordering_physician", "notes", "medication_name", "ref_allele"))
+
+
+def test_narrow_tables_equal_the_same_columns_of_whole_ones(spark, data_dir):
+    t = ClinicalTables(spark, os.path.join(data_dir, "odd"))
+    for cleaned in (t.lab_cleaned, t.variant_cleaned):
+        columns = ("patient_id", cleaned.columns[-1])
+        whole, narrow = cleaned.table.select(*columns), cleaned.only(*columns)
+        assert narrow.count() == whole.count()
+        assert narrow.exceptAll(whole).isEmpty()
