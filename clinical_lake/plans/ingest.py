@@ -14,6 +14,9 @@ from clinical_lake.functions.text import clean_text_columns, string_columns
 from clinical_lake.plans.cleaning import null_tokens_for
 from clinical_lake.sources import feeds as S
 
+# Characters of an MD5 digest; shorter texts can never equal one.
+DIGEST_LENGTH = 32
+
 
 def _leaves(schema: T.StructType) -> list[str]:
     """Top-level columns, and the fields of a struct one by one as 'struct.field'."""
@@ -25,12 +28,12 @@ def _leaves(schema: T.StructType) -> list[str]:
 
 
 def _comparable(df: DataFrame, column: str) -> Column:
-    """A cell as a digest, so that long texts do not travel; NaN counts as null."""
+    """A cell as text, or as its digest if that is shorter, so that long texts do not travel; NaN counts as null."""
     kind, cell = df.schema[column].dataType, F.col(column)
     if isinstance(kind, (T.DoubleType, T.FloatType)):
         cell = F.when(~F.isnan(cell), cell)
     text = F.to_json(cell) if isinstance(kind, T.ArrayType) else cell.cast("string")
-    return F.md5(text)
+    return F.when(F.octet_length(text) < DIGEST_LENGTH, text).otherwise(F.md5(text))
 
 
 def column_counts(table: DataFrame, clean_as: str | None = None) -> DataFrame:

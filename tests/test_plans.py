@@ -93,3 +93,10 @@ def test_narrow_tables_equal_the_same_columns_of_whole_ones(spark, data_dir):
         whole, narrow = cleaned.table.select(*columns), cleaned.only(*columns)
         assert narrow.count() == whole.count()
         assert narrow.exceptAll(whole).isEmpty()
+
+
+def test_only_long_texts_are_compared_by_digest(spark):
+    df = spark.createDataFrame([("short", 1), ("x" * 31, 2), ("x" * 32, 3), (None, 4)], "c string, n int")
+    sizes = [len(r[0]) if r[0] else r[0] for r in df.orderBy("n").select(ingest._comparable(df, "c")).collect()]
+    assert sizes == [5, 31, 32, None]
+    assert df.orderBy("n").select(ingest._comparable(df, "c")).first()[0] == "short"
