@@ -100,3 +100,11 @@ def test_only_long_texts_are_compared_by_digest(spark):
     sizes = [len(r[0]) if r[0] else r[0] for r in df.orderBy("n").select(ingest._comparable(df, "c")).collect()]
     assert sizes == [5, 31, 32, None]
     assert df.orderBy("n").select(ingest._comparable(df, "c")).first()[0] == "short"
+
+
+def test_chart_tables_keep_only_the_columns_they_need(spark, data_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(R, "publish_chart_tables", lambda spark, t, zones, as_of: seen.append(t))
+    Q.publish_chart_tables(spark, os.path.join(data_dir, "sf0.001"))
+    assert seen[0].labs.columns == ["patient_id", "test_name", "test_value"]
+    assert "ref_allele" not in seen[0].variants.columns
